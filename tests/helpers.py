@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["games", "players", "recommendations", "game_metadata", "feed_posts",
-          "update_runs", "stop_words"]
+          "update_runs", "stop_words", "embeddings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
