@@ -220,8 +220,8 @@ DENSE_COSINE_TOPK_SQL = """
 WITH usable AS (
   SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
   WHERE embedding IS NOT NULL
-    AND len(list_filter(embedding, x -> x IS NULL OR isnan(x))) = 0
-    AND list_sum(list_transform(embedding, x -> CAST(x AS DOUBLE) * x)) > 0),
+    AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0
+    AND list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * x)) > 0),
 pairs AS (SELECT a.vec_id, b.vec_id AS other_id, list_cosine_similarity(a.v, b.v) AS similarity
           FROM usable a JOIN usable b ON a.vec_id <> b.vec_id AND len(a.v) = len(b.v))
 SELECT vec_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
