@@ -41,3 +41,27 @@ def top_n(df: DataFrame, order: list[Column], n: int,
     head = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return head.withColumn(rank_col, F.row_number().over(w))
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Dense 1..N position of every row in ``order`` without a single-task
+    window: rows are range-partitioned by the order, ranked within their
+    range, and offset by the row counts of the preceding ranges.
+
+    The ranked ranges are checkpointed so the counts and the rows come from
+    one fixed assignment even if a stage is recomputed.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = (df.repartitionByRange(parts, *order)
+             .withColumn("_pid", F.spark_partition_id())
+             .withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))))
+    local = local.checkpoint()
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    # one row per range partition
+    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(rank_col, F.col("_off") + F.col("_lr"))
+            .drop("_pid", "_lr", "_off"))
