@@ -15,7 +15,9 @@ from ludex.functions.tags import normalize_tags
 from ludex.functions.text import content_text
 from ludex.operators.ranking import top_n
 
-EMPTY_TAGS = F.array().cast("array<string>")
+
+def empty_tags():
+    return F.array().cast("array<string>")
 
 
 def current_metadata(metadata: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def enrich(catalogue: DataFrame, metadata: DataFrame) -> DataFrame:
     return (cat.join(current, "app_id", "left")
             .select("app_id", "title", "user_reviews",
                     F.coalesce(F.col("description"), F.lit("")).alias("description"),
-                    F.coalesce(normalize_tags("tags_raw"), EMPTY_TAGS).alias("tags")))
+                    F.coalesce(normalize_tags("tags_raw"), empty_tags()).alias("tags")))
 
 
 def content_features(enriched: DataFrame) -> DataFrame:

@@ -228,3 +228,11 @@ SELECT vec_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY round(similarity, 9) DESC, other_id) AS rank
   FROM pairs) WHERE rank <= 10
 """
+
+
+def content_model_cte(k: int = MODEL_NEIGHBOURS) -> str:
+    """CTE text ending in ``neigh(app_id, rank, other_id, similarity)``:
+    the capped content model's neighbour table, brute force."""
+    body = _topk_sql(k)
+    head, select = body.split("SELECT app_id, CAST(rank", 1)
+    return f"{_text_sql(True)}, {head.rstrip().rstrip(',')}, neigh AS (SELECT app_id, CAST(rank{select})"
