@@ -16,7 +16,8 @@ from ludex.operators import ratings as rt
 from ludex.operators import splits as sp
 from ludex.plans.hybrid import TOP_N, content_neighbours
 from ludex.plans.popularity import load_rated
-from ludex.plans.splits import SPLIT_SEED, TEST_FRACTION, holdout_split, user_split
+from ludex.plans.splits import (SPLIT_HOLDOUT_PER_USER_SQL, SPLIT_SEED, TEST_FRACTION,
+                                holdout_split, user_split)
 from ludex.session import new_work_dir
 from ludex.sources import tables
 
@@ -125,3 +126,66 @@ def timed_fit(train: DataFrame, params: cf.AlsParams):
     model = cf.fit_als(train, params)
     return model, time.time() - start
 
+
+
+def prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE/MAE of a checkable stand-in: each user's train mean as the
+    prediction for their test rows."""
+    train, test = holdout_frames(spark, data_dir)
+    means = train.groupBy("user_id").agg(F.avg("rating").alias("prediction"))
+    scored = (test.join(means, "user_id")
+              .filter(F.col("prediction").isNotNull() & ~F.isnan("prediction")))
+    return cf.regression_error(scored)
+
+
+PREDICTION_ERROR_SQL = f"""
+WITH split AS ({SPLIT_HOLDOUT_PER_USER_SQL}),
+means AS (SELECT user_id, avg(rating) AS p FROM split WHERE split = 'train' GROUP BY user_id),
+scored AS (SELECT t.rating, m.p FROM split t JOIN means m USING (user_id) WHERE t.split = 'test')
+SELECT count(*) AS n, sqrt(avg((p - rating) * (p - rating))) AS rmse, avg(abs(p - rating)) AS mae FROM scored
+"""
+
+
+def user_split_model(spark: SparkSession, data_dir: str):
+    """The production model: fitted on the user-disjoint split's train rows."""
+    labelled = user_split(load_rated(spark, data_dir))
+    train = labelled.filter(F.col("split") == "train")
+    return cf.fit_als(train, MODEL_PARAMS), train
+
+
+def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New factors for users with feed ratings, item factors held fixed."""
+    from ludex.plans.feed import appended_ratings
+    model, _ = user_split_model(spark, data_dir)
+    ratings = appended_ratings(spark, data_dir).cache()
+    changed = ratings.filter(F.col("origin") == "feed").select("user_id").distinct()
+    rows = ratings.join(changed, "user_id", "left_semi")
+    items = model.itemFactors
+    gram = cf.gram_matrix(items, MODEL_PARAMS.rank)
+    return cf.fold_in(rows, items, gram, MODEL_PARAMS.reg, MODEL_PARAMS.alpha)
+
+
+def versioned_checkpoint(root: str, model_type: str, when: float | None = None) -> str:
+    """``<root>/<type>_<YYYYmmdd_HHMMSS>`` for a model saved now (UTC)."""
+    stamp = time.strftime("%Y%m%d_%H%M%S", time.gmtime(when or time.time()))
+    return f"{root.rstrip('/')}/{model_type}_{stamp}"
+
+
+def als_refit(spark: SparkSession, data_dir: str, models_root: str | None = None) -> DataFrame:
+    """Refit the model kind on history + feed ratings (2 iterations), save it
+    as a new versioned checkpoint and report the refresh metrics."""
+    from ludex.plans.feed import appended_ratings
+    ratings = appended_ratings(spark, data_dir).cache()
+    new = ratings.filter(F.col("origin") == "feed")
+    params = cf.AlsParams(rank=MODEL_PARAMS.rank, reg=MODEL_PARAMS.reg,
+                          alpha=MODEL_PARAMS.alpha, max_iter=2, seed=MODEL_PARAMS.seed)
+    model, seconds = timed_fit(ratings, params)
+    err = cf.regression_error(cf.predict(model, new.select("user_id", "app_id", "rating"))).first()
+    num_samples = new.count()
+    root = models_root or new_work_dir(spark, "models")
+    path = versioned_checkpoint(root, "als")
+    cf.save_model(model, path, params)
+    row = (num_samples, "incremental", err["rmse"] if err["n"] else None, float(seconds))
+    out = spark.createDataFrame([row], "num_samples long, update_type string, rmse double, training_time double")
+    out.coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
+    return out
