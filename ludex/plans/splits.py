@@ -89,8 +89,8 @@ def prepare_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Train and test rating tables of the user split, and the enriched
     catalogue (lazy)."""
     labelled = user_split(load_rated(spark, data_dir)).select(
-        "review_id", "user_id", "app_id", "rating", "split")
-    cols = ["review_id", "user_id", "app_id", "rating"]
+        "review_id", "user_id", "app_id", "rating", "received_at", "split")
+    cols = ["review_id", "user_id", "app_id", "rating", "received_at"]
     return {
         "train": labelled.filter(F.col("split") == "train").select(*cols),
         "test": labelled.filter(F.col("split") == "test").select(*cols),
@@ -112,8 +112,9 @@ def prepare_training_data_to(spark: SparkSession, data_dir: str, store: str) ->
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = prepare_training_data_to(spark, data_dir, new_work_dir(spark, "prepared"))
-    return (stored["train"].withColumn("split", F.lit("train"))
-            .unionByName(stored["test"].withColumn("split", F.lit("test"))))
+    cols = ["review_id", "user_id", "app_id", "rating"]
+    return (stored["train"].select(*cols, F.lit("train").alias("split"))
+            .unionByName(stored["test"].select(*cols, F.lit("test").alias("split"))))
 
 
 PREPARE_TRAINING_DATA_SQL = f"""
