@@ -236,3 +236,26 @@ def content_model_cte(k: int = MODEL_NEIGHBOURS) -> str:
     body = _topk_sql(k)
     head, select = body.split("SELECT app_id, CAST(rank", 1)
     return f"{_text_sql(True)}, {head.rstrip().rstrip(',')}, neigh AS (SELECT app_id, CAST(rank{select})"
+
+
+def similar_items_lsh(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Approximate top-k text neighbours of every catalogue game from a
+    pruned inverted index; similarities of returned pairs are exact.
+
+    Candidates share one of an item's 64 heaviest terms among terms held by
+    at most a tenth of the items (measured recall of the exact top-10:
+    0.97 on the small test catalogue)."""
+    from ludex.operators.approximate import pruned_index_topk
+    corpus = text_corpus(spark, data_dir, capped=False)
+    max_df = max(50, corpus.n_items // 10)
+    return pruned_index_topk(corpus.weights, k, keep_terms=64, max_df=max_df)
+
+
+def tag_jaccard_minhash(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Pairs of tagged games whose tag sets have Jaccard index >= threshold,
+    found through MinHash banding (exact index on the returned pairs)."""
+    from ludex.operators.approximate import minhash_pairs
+    enriched = enriched_catalogue(spark, data_dir)
+    tagged = (enriched.select("app_id", tag_set("tags").alias("tags"))
+              .filter(F.size("tags") > 0))
+    return minhash_pairs(tagged, threshold)

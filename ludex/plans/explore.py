@@ -375,3 +375,44 @@ lists AS (SELECT user_id, list(title ORDER BY app_id) AS titles FROM firsts GROU
 SELECT c.user_id, c.history_count, coalesce(l.titles, []::VARCHAR[]) AS titles
 FROM counts c LEFT JOIN lists l ON l.user_id = c.user_id
 """
+
+
+def explore_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration report as one long table (section, item, metric,
+    value), stored: table counts, catalogue profile, sparsity, histograms,
+    platform shares, hours box plot and thumbs-up rates by store rating."""
+    from ludex.session import new_work_dir
+    from ludex.sources import sinks
+
+    def long(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:
+        return df.select(F.lit(section).alias("section"),
+                         F.col(item).cast("string").alias("item"),
+                         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
+                                                      F.col(m).cast("double").alias("value"))
+                                             for m in metrics])).alias("x")
+                         ).select("section", "item", "x.metric", "x.value")
+
+    parts = [
+        long(table_counts(spark, data_dir), "table_counts", "table_name", ["rows", "distinct_keys"]),
+        long(profile_games(spark, data_dir), "profile_games", "column_name",
+             ["non_null", "nulls", "distinct_values", "top_freq", "mean", "std", "min", "max"]),
+        long(sparsity(spark, data_dir).withColumn("k", F.lit("all")), "sparsity", "k",
+             ["users", "games", "interactions", "sparsity"]),
+        long(release_year_counts(spark, data_dir), "release_year_counts", "year", ["games"]),
+        long(recommend_share(spark, data_dir), "recommend_share", "is_recommended",
+             ["reviews", "share"]),
+        long(tag_frequency(spark, data_dir), "tag_frequency", "tag", ["rank", "games"]),
+        long(platform_support(spark, data_dir), "platform_support", "platform", ["games", "share"]),
+        long(hours_boxplot(spark, data_dir), "hours_boxplot", "is_recommended",
+             ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "outliers"]),
+        long(recommend_rate_by_rating(spark, data_dir), "recommend_rate_by_rating", "store_rating",
+             ["reviews", "recommended_rate", "ci_half"]),
+    ]
+    for name, fn in (("hist_positive_ratio", hist_positive_ratio), ("hist_desc_length", hist_desc_length),
+                     ("hist_hours", hist_hours), ("hist_products", hist_products),
+                     ("hist_reviews", hist_reviews), ("hist_ratings", hist_ratings)):
+        parts.append(long(fn(spark, data_dir), name, "bin", ["lower", "upper", "count"]))
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return sinks.write_parquet(report, new_work_dir(spark, "exploration_report"))

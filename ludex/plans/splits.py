@@ -10,7 +10,7 @@ from ludex.plans.catalog import enriched_catalogue
 from ludex.plans.common_sql import RATED_CTE
 from ludex.plans.popularity import load_rated
 from ludex.session import new_work_dir
-from ludex.sources import sinks
+from ludex.sources import sinks, tables
 
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
@@ -149,3 +149,49 @@ def sink_parquet_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SINK_PARQUET_RATINGS_SQL = f"WITH {RATED_CTE} SELECT user_id, app_id, rating FROM rated"
+
+
+SMALL_GAMES, SMALL_PLAYERS, SMALL_REVIEWS = 1000, 500, 5000
+
+
+def small_dataset(spark: SparkSession, data_dir: str, out_dir: str,
+                  n_games: int = SMALL_GAMES, n_players: int = SMALL_PLAYERS,
+                  n_reviews: int = SMALL_REVIEWS) -> DataFrame:
+    """A consistent development subset chosen by seeded MD5 order: games,
+    players, their reviews (or, if too few, any reviews) and the chosen
+    games' metadata, written as four tables. Returns the chosen reviews."""
+    games = tables.read_table(spark, data_dir, "games")
+    chosen_games = sp.smallest_by_hash(games.select("app_id").distinct(), "app_id",
+                                       n_games, SPLIT_SEED).cache()
+    players = tables.read_table(spark, data_dir, "players")
+    chosen_players = sp.smallest_by_hash(players.select("user_id").distinct(), "user_id",
+                                         n_players, SPLIT_SEED).cache()
+    reviews = tables.reviews(spark, data_dir)
+    consistent = (reviews.join(chosen_games, "app_id", "left_semi")
+                  .join(chosen_players, "user_id", "left_semi"))
+    pool = consistent if consistent.count() >= n_reviews else reviews
+    picked_ids = sp.smallest_by_hash(pool.select("review_id"), "review_id", n_reviews, SPLIT_SEED)
+    picked = reviews.join(picked_ids, "review_id", "left_semi")
+    out = out_dir.rstrip("/")
+    sinks.write_parquet(games.join(chosen_games, "app_id", "left_semi"), f"{out}/games")
+    sinks.write_parquet(players.join(chosen_players, "user_id", "left_semi"), f"{out}/players")
+    meta = tables.read_table(spark, data_dir, "game_metadata")
+    sinks.write_parquet(meta.join(chosen_games, "app_id", "left_semi"), f"{out}/game_metadata")
+    stored = sinks.write_parquet(picked, f"{out}/recommendations")
+    return stored.select("review_id", "app_id", "user_id", "is_recommended", "hours")
+
+
+def build_small_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return small_dataset(spark, data_dir, new_work_dir(spark, "small_dataset"))
+
+
+BUILD_SMALL_DATASET_SQL = """
+WITH g AS (SELECT DISTINCT app_id FROM games ORDER BY md5(CAST(app_id AS VARCHAR) || '#42') LIMIT 1000),
+p AS (SELECT DISTINCT user_id FROM players ORDER BY md5(CAST(user_id AS VARCHAR) || '#42') LIMIT 500),
+r AS (SELECT DISTINCT * FROM recommendations),
+ok AS (SELECT * FROM r WHERE app_id IN (SELECT app_id FROM g) AND user_id IN (SELECT user_id FROM p)),
+pool AS (SELECT * FROM ok WHERE (SELECT count(*) FROM ok) >= 5000
+         UNION ALL SELECT * FROM r WHERE (SELECT count(*) FROM ok) < 5000)
+SELECT review_id, app_id, user_id, is_recommended, hours FROM pool
+ORDER BY md5(CAST(review_id AS VARCHAR) || '#42') LIMIT 5000
+"""
