@@ -131,3 +131,84 @@ def blocked_topk(entries: DataFrame, items: DataFrame, *, k: int,
     best = top_n_per_key(local, "id", order_desc_then_id("similarity", "other_id"), k)
     return best.select(F.col("id").alias(id_col), F.col("rank").cast("int").alias("rank"),
                        "other_id", "similarity")
+
+
+def _query_topk(pdf: pd.DataFrame, k: int | None, measure: str) -> pd.DataFrame:
+    """Rows of side 0 (queries) against rows of side 1 (items); an id may
+    be on both sides, so each side gets its own matrix."""
+    side = pdf["side"].to_numpy()
+    codes, _ = pd.factorize(pdf["feature"])  # missing feature -> -1
+    width = max(1, int(codes.max()) + 1) if len(codes) else 1
+    values = pdf["value"].to_numpy()
+    all_ids = pdf["id"].to_numpy()
+    mats = {}
+    for s in (0, 1):
+        sel = side == s
+        s_ids, s_pos = np.unique(all_ids[sel], return_inverse=True)
+        mat = np.zeros((len(s_ids), width))
+        c = codes[sel]
+        has = c >= 0
+        np.add.at(mat, (s_pos[has], c[has]), values[sel][has])
+        if measure == "cosine":
+            norms = np.sqrt((mat * mat).sum(axis=1))
+            mat = mat / np.where(norms > 0, norms, 1.0)[:, None]
+        mats[s] = (s_ids, mat)
+    q_ids, q = mats[0]
+    i_ids, m = mats[1]
+    if len(q_ids) == 0 or len(i_ids) == 0:
+        return pd.DataFrame({"id": pd.Series(dtype="int64"), "other_id": pd.Series(dtype="int64"),
+                             "similarity": pd.Series(dtype="float64")})
+    sims = q @ m.T
+    if measure == "jaccard":
+        sa, sb = q.sum(axis=1), m.sum(axis=1)
+        union = sa[:, None] + sb[None, :] - sims
+        sims = np.divide(sims, union, out=np.zeros_like(sims), where=union > 0)
+    sims[q_ids[:, None] == i_ids[None, :]] = -np.inf
+    kk = len(i_ids) if k is None else min(k, len(i_ids))
+    order = np.argsort(-np.round(sims, 9), axis=1, kind="stable")[:, :kk]
+    picked = np.take_along_axis(sims, order, axis=1)
+    valid = np.isfinite(picked)
+    r_idx = np.repeat(np.arange(len(q_ids)), kk).reshape(len(q_ids), kk)
+    return pd.DataFrame({"id": q_ids[r_idx[valid]], "other_id": i_ids[order[valid]],
+                         "similarity": picked[valid]})
+
+
+def query_topk(query_entries: DataFrame, queries: DataFrame, entries: DataFrame,
+               items: DataFrame, *, k: int | None, measure: str = "dot",
+               block_size: int = 2048, n_queries: int | None = None,
+               n_items: int | None = None) -> DataFrame:
+    """Top-k of ``items`` for each of the ``queries`` only (k=None: every
+    similarity). Work is queries x items, in (query block, item block)
+    groups; each query row is sent to every item block and each item row
+    to every query block. Columns (id, feature, value) / (id)."""
+    if n_queries is None:
+        n_queries = queries.count()
+    if n_items is None:
+        n_items = items.count()
+    qb = max(1, math.ceil(n_queries / block_size))
+    ib = max(1, math.ceil(n_items / block_size))
+
+    def side_rows(ent: DataFrame, ids: DataFrame, side: int, own: int, other: int) -> DataFrame:
+        presence = ids.select("id", F.lit(None).cast("string").alias("feature"),
+                              F.lit(0.0).alias("value"))
+        rows = presence.unionByName(ent.select("id", F.col("feature").cast("string"),
+                                               F.col("value").cast("double")))
+        blk = F.pmod(F.xxhash64(F.col("id")), F.lit(own))
+        spread = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(other - 1))))
+        if side == 0:
+            return spread.select("id", "feature", "value", F.lit(0).alias("side"),
+                                 blk.alias("qb"), F.col("partner").alias("ib"))
+        return spread.select("id", "feature", "value", F.lit(1).alias("side"),
+                             F.col("partner").alias("qb"), blk.alias("ib"))
+
+    rows = side_rows(query_entries, queries, 0, qb, ib).unionByName(
+        side_rows(entries, items, 1, ib, qb))
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _query_topk(pdf, k, measure)
+
+    local = rows.groupBy("qb", "ib").applyInPandas(fn, "id long, other_id long, similarity double")
+    if k is None:
+        return local
+    best = top_n_per_key(local, "id", order_desc_then_id("similarity", "other_id"), k)
+    return best.select("id", F.col("rank").cast("int").alias("rank"), "other_id", "similarity")

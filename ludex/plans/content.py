@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ludex.functions.tags import tag_set
 from ludex.operators import catalog as cat
 from ludex.operators import tfidf
+from ludex.operators.ranking import order_desc_then_id, top_n_per_key
 from ludex.operators.similarity import blocked_topk
 from ludex.plans.catalog import CAP_ITEMS_SQL, ENRICHED_CTE, enriched_catalogue
 from ludex.session import new_work_dir
@@ -259,3 +260,69 @@ def tag_jaccard_minhash(spark: SparkSession, data_dir: str, threshold: float = 0
     tagged = (enriched.select("app_id", tag_set("tags").alias("tags"))
               .filter(F.size("tags") > 0))
     return minhash_pairs(tagged, threshold)
+
+
+def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed_docs: DataFrame,
+                       stop_words: list[str], out_dir: str,
+                       k: int = MODEL_NEIGHBOURS) -> dict[str, DataFrame]:
+    """Fold changed documents (app_id, content) into a stored content model
+    without a rebuild: weights against the frozen vocabulary and idf, the
+    changed items' top-k over the updated item set, and the other items'
+    lists patched where a changed item enters or leaves them.
+
+    Unchanged items keep their pairwise similarities (their weights and the
+    idf are frozen), so an item whose old list holds no changed item only
+    has to merge its old list with its similarities to the changed items;
+    an item whose old list holds a changed item is recomputed.
+    """
+    from ludex.operators.similarity import query_topk
+    changed_docs = changed_docs.cache()
+    changed_ids = changed_docs.select("app_id")
+    tokens = tfidf.tokenize(changed_docs, stop_words)
+    new_w = sinks.write_parquet(
+        tfidf.weights(tfidf.term_counts(tokens), model["vocabulary"]), f"{out_dir}/changed_weights")
+    weights = (model["weights"].join(changed_ids, "app_id", "left_anti").unionByName(new_w)
+               .select(F.col("app_id").alias("id"), F.col("term").alias("feature"),
+                       F.col("weight").alias("value"))).cache()
+    items = (model["items"].select("app_id").unionByName(changed_ids).distinct()
+             .select(F.col("app_id").alias("id"))).cache()
+    q_entries = weights.join(changed_ids.select(F.col("app_id").alias("id")), "id", "left_semi")
+    q_ids = changed_ids.select(F.col("app_id").alias("id"))
+    n_items = items.count()
+    changed_top = query_topk(q_entries, q_ids, weights, items, k=k, n_items=n_items)
+    # every similarity between a changed item and any item (changed x all)
+    to_changed = query_topk(q_entries, q_ids, weights, items, k=None, n_items=n_items)
+
+    old = model["neighbours"]
+    changed_set = changed_ids.select(F.col("app_id").alias("other_id"))
+    touched = (old.join(changed_set, "other_id", "left_semi").select("app_id").distinct()
+               .join(changed_ids, "app_id", "left_anti"))
+    touched_ids = touched.select(F.col("app_id").alias("id")).cache()
+    recomputed = query_topk(weights.join(touched_ids, "id", "left_semi"), touched_ids,
+                            weights, items, k=k, n_items=n_items)
+    keep = (old.join(changed_ids, "app_id", "left_anti").join(touched, "app_id", "left_anti")
+            .select("app_id", "other_id", "similarity"))
+    incoming = (to_changed.select(F.col("other_id").alias("app_id"), F.col("id").alias("other_id"),
+                                  "similarity")
+                .join(changed_ids, "app_id", "left_anti").join(touched, "app_id", "left_anti"))
+    merged = top_n_per_key(keep.unionByName(incoming), "app_id",
+                           order_desc_then_id("similarity", "other_id"), k)
+    fresh = [merged.select("app_id", F.col("rank").cast("int").alias("rank"), "other_id",
+                           "similarity")]
+    for part in (recomputed, changed_top):
+        fresh.append(part.select(F.col("id").alias("app_id"), "rank", "other_id", "similarity"))
+    table = fresh[0].unionByName(fresh[1]).unionByName(fresh[2])
+    stored = sinks.write_parquet(table, f"{out_dir}/neighbours")
+    return {"neighbours": stored, "changed": stored.join(changed_ids, "app_id", "left_semi"),
+            "weights": new_w}
+
+
+def tfidf_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours of the games changed through the feed, folded into the
+    stored content model against its frozen vocabulary."""
+    from ludex.plans.feed import reenrich_changed
+    model = build_content_model_tables(spark, data_dir, new_work_dir(spark, "content_model"))
+    changed = cat.content_features(reenrich_changed(spark, data_dir))
+    stops = tfidf.stop_word_list(tables.stop_words(spark, data_dir))
+    out = incremental_update(spark, model, changed, stops, new_work_dir(spark, "content_update"))
+    return out["changed"]
