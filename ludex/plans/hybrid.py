@@ -12,6 +12,7 @@ from ludex.operators import popularity as pop
 from ludex.operators import ratings as rt
 from ludex.operators.ranking import order_desc_then_id, top_n
 from ludex.plans import content as content_plans
+from ludex.plans.catalog import ENRICHED_CTE as ENRICHED_CTE_REF
 from ludex.plans.common_sql import RATED_CTE
 from ludex.plans.popularity import POPULAR_WILSON_SQL, load_rated
 from ludex.plans.splits import SPLIT_TEST_SQL, test_users
@@ -167,3 +168,42 @@ WITH {RATED_CTE}, top AS ({POPULAR_WILSON_SQL})
 SELECT u.user_id, t.rank, t.app_id, t.score
 FROM (SELECT DISTINCT user_id FROM players WHERE user_id NOT IN (SELECT user_id FROM rated)) u JOIN top t ON true
 """
+
+
+def user_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's segment: 'new_user' without rated reviews, else
+    'tag_<dominant tag>' over their rated games' tags, else an activity
+    tier by the number of rated games."""
+    from ludex.operators.ranking import top_n_per_key
+    from ludex.plans.catalog import enriched_catalogue
+    history = all_history(spark, data_dir).select("user_id", "app_id")
+    users = (tables.players(spark, data_dir, ["user_id"])
+             .unionByName(tables.reviews(spark, data_dir, ["user_id"]).select("user_id"))
+             .distinct())
+    games = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("g"))
+    tags = enriched_catalogue(spark, data_dir).select("app_id", F.explode("tags").alias("tag"))
+    counts = history.join(tags, "app_id").groupBy("user_id", "tag").agg(
+        F.count(F.lit(1)).alias("n"))
+    top = top_n_per_key(counts, "user_id", [F.col("n").desc(), F.col("tag").asc()], 1)
+    seg = (F.when(F.col("g").isNull(), F.lit("new_user"))
+           .when(F.col("tag").isNotNull(), F.concat(F.lit("tag_"), F.col("tag")))
+           .when(F.col("g") < 5, F.lit("casual_gamer"))
+           .when(F.col("g") < 20, F.lit("regular_gamer"))
+           .otherwise(F.lit("hardcore_gamer")))
+    return (users.join(games, "user_id", "left").join(top.select("user_id", "tag"), "user_id", "left")
+            .select("user_id", seg.alias("segment")))
+
+
+USER_SEGMENT_SQL = f"""
+WITH {HISTORY_CTE}, {ENRICHED_CTE_REF},
+users AS (SELECT user_id FROM players UNION SELECT user_id FROM recommendations),
+g AS (SELECT user_id, count(*) AS g FROM history GROUP BY user_id),
+tc AS (SELECT h.user_id, t.tag, count(*) AS n
+       FROM history h JOIN (SELECT app_id, unnest(tags) AS tag FROM enriched) t ON t.app_id = h.app_id
+       GROUP BY h.user_id, t.tag),
+top AS (SELECT user_id, tag FROM tc QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, tag) = 1)
+SELECT u.user_id, CASE WHEN g.g IS NULL THEN 'new_user' WHEN top.tag IS NOT NULL THEN 'tag_' || top.tag
+                      WHEN g.g < 5 THEN 'casual_gamer' WHEN g.g < 20 THEN 'regular_gamer'
+                      ELSE 'hardcore_gamer' END AS segment
+FROM users u LEFT JOIN g ON g.user_id = u.user_id LEFT JOIN top ON top.user_id = u.user_id
+"""
