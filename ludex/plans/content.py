@@ -50,7 +50,8 @@ def text_corpus(spark: SparkSession, data_dir: str, capped: bool = True,
     n_items = docs.count()
     stops = tfidf.stop_word_list(tables.stop_words(spark, data_dir))
     tokens = tfidf.tokenize(docs, stops)
-    tf = tfidf.term_counts(tokens)
+    # the term counts feed both the vocabulary and the weights
+    tf = tfidf.term_counts(tokens).cache()
     vocab = tfidf.vocabulary(tf, n_items, max_features)
     weights = tfidf.weights(tf, vocab)
     return TextCorpus(docs.select("app_id"), n_items, tokens, tf, vocab, weights)
