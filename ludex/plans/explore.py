@@ -255,10 +255,13 @@ def profile_games(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("value").isNotNull(), F.col("c")).otherwise(0)).alias("non_null"),
         F.sum(F.when(F.col("value").isNull(), F.col("c")).otherwise(0)).alias("nulls"),
         F.count("value").alias("distinct_values"))
-    w = Window.partitionBy("column_name").orderBy(F.col("c").desc(), F.col("value").asc())
-    top = (freq.filter(F.col("value").isNotNull())
-           .withColumn("r", F.row_number().over(w)).filter("r = 1")
-           .select("column_name", F.col("value").alias("top"), F.col("c").alias("top_freq")))
+    # most frequent value by aggregates only (a window per column would put
+    # every distinct value of a column into one task): the highest count,
+    # then the smallest value having it
+    values = freq.filter(F.col("value").isNotNull())
+    best = values.groupBy("column_name").agg(F.max("c").alias("top_freq"))
+    top = (values.join(best, "column_name").filter(F.col("c") == F.col("top_freq"))
+           .groupBy("column_name", "top_freq").agg(F.min("value").alias("top")))
     stats = g.agg(*[e for c in cols if types[c] in NUMERIC_TYPES for e in (
         F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
         F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"),
