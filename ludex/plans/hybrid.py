@@ -58,7 +58,9 @@ def standin_candidates(rated: DataFrame, history: DataFrame, neighbours: DataFra
 
 def blend_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = load_rated(spark, data_dir).cache()
-    history = rt.user_history(rated)
+    # the history feeds the model candidates, the content scores and the
+    # seen-game filter
+    history = rt.user_history(rated).cache()
     return standin_candidates(rated, history, content_neighbours(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators.ranking import top_n, top_n_per_key
 from ludex.schemas import UPDATE_RUNS
-from ludex.session import is_local_uri, local_path, new_work_dir, path_exists
+from ludex.session import is_local_uri, local_path, path_exists
 from ludex.sources import tables
 
 RUN_COLUMNS = [f.name for f in UPDATE_RUNS.fields]
@@ -94,30 +94,31 @@ def retention(r: DataFrame, keep: int = KEEP_PER_TYPE) -> DataFrame:
                     F.coalesce(F.col("keep"), F.lit(False)).alias("keep")))
 
 
-def prune_checkpoints(spark: SparkSession, local_root: str, marked: DataFrame) -> int:
-    """Delete ``<local_root>/<checkpoint>`` folders marked keep = false.
-    Only a local copy is pruned; a remote store is never touched."""
-    if not is_local_uri(local_root):
+def retention_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checkpoints of the refresh log to keep (no folders touched)."""
+    return retention(runs(spark, data_dir))
+
+
+def prune_checkpoints(root: str, marked: DataFrame) -> int:
+    """Delete ``<root>/<checkpoint>`` folders marked keep = false. Only a
+    local copy is pruned: under a remote root nothing is deleted."""
+    if not is_local_uri(root):
         return 0
-    doomed = [r["checkpoint"] for r in
-              marked.filter(~F.col("keep")).select("checkpoint").distinct().toLocalIterator()]
+    base = local_path(root)
     removed = 0
-    for name in doomed:
-        path = os.path.join(local_path(local_root), name)
+    for r in marked.filter(~F.col("keep")).select("checkpoint").distinct().toLocalIterator():
+        path = os.path.join(base, r["checkpoint"])
         if os.path.isdir(path):
             shutil.rmtree(path)
             removed += 1
     return removed
 
 
-def checkpoint_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark checkpoints to keep, then prune the others from a local copy
-    of the checkpoint folders made by this run."""
+def retain_checkpoints(spark: SparkSession, data_dir: str, local_root: str) -> DataFrame:
+    """Mark the checkpoints logged in the refresh history and prune the
+    local copies marked for deletion under ``local_root``."""
     marked = retention(runs(spark, data_dir)).cache()
-    local_root = local_path(new_work_dir(spark, "checkpoints"))
-    for r in marked.select("checkpoint").distinct().toLocalIterator():
-        os.makedirs(os.path.join(local_root, r["checkpoint"]), exist_ok=True)
-    prune_checkpoints(spark, local_root, marked)
+    prune_checkpoints(local_root, marked)
     return marked
 
 

@@ -91,10 +91,18 @@ def delete_path(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(jpath, True))
 
 
+def make_dirs(spark: SparkSession, path: str) -> bool:
+    """Create ``path`` (and parents) through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(hadoop_conf).mkdirs(jpath))
+
+
 def is_local_uri(path: str) -> bool:
     """True for plain paths and ``file:`` URIs, false for remote stores."""
     return "://" not in path or path.startswith("file:")
 
 
 __all__ = ["get_session", "checkpoint_root", "new_work_dir", "path_exists",
-           "delete_path", "local_path", "is_local_uri"]
+           "delete_path", "make_dirs", "local_path", "is_local_uri"]
