@@ -99,3 +99,35 @@ def test_refresh_schedule(spark, mid_dir):
 def test_pending_counts_total(spark, mid_dir):
     row = feed.pending_counts(spark, mid_dir).first()
     assert row["total"] == row["recommendations"] + row["games"]
+
+
+def _int_or_none(v):
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+def test_current_players(spark, mid_dir):
+    base = pq.read_table(os.path.join(mid_dir, "players.parquet")).to_pylist()
+    state = {r["user_id"]: (r["products"], r["reviews"], "base") for r in base}
+    for post_id, kind, pos, rec in expected_records(mid_dir):
+        if kind != "users" or not isinstance(rec, dict):
+            continue
+        uid = _valid_id(rec.get("user_id"))
+        if uid is None:
+            continue
+        state[uid] = (_int_or_none(rec.get("products")), _int_or_none(rec.get("reviews")), "feed")
+    got = {r["user_id"]: (r["products"], r["reviews"], r["origin"])
+           for r in feed.upsert_latest(spark, mid_dir).collect()}
+    assert got == state
+
+
+def test_pending_after_cutoff(spark, mid_dir):
+    import datetime as dt
+    cut = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    posts = {p["post_id"]: p["received_at"] for p in _posts(mid_dir)}
+    exp = {(p, k, i) for p, k, i, _ in expected_records(mid_dir)
+           if posts[p].replace(tzinfo=dt.timezone.utc) >= cut}
+    got = {(r["post_id"], r["kind"], r["pos"]) for r in feed.pending_rows(spark, mid_dir).collect()}
+    assert got == exp
+    counts = feed.pending_counts(spark, mid_dir).first()
+    for k in KINDS:
+        assert counts[k] == sum(1 for _, kind, _ in exp if kind == k)
