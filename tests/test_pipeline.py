@@ -48,3 +48,31 @@ def test_training_run_summary(spark, small_dir):
     fallback = Counter(tuple(round(r[m], 12) for m in ("precision", "recall", "ndcg"))
                        for k, r in summary.items() if k != "Popularity")
     assert len(fallback) == 1
+
+
+def test_model_hybrid_lists(spark, small_dir):
+    from ludex.plans import models
+    lists = models.hybrid_recommend(spark, small_dir).collect()
+    history = {(r["user_id"], r["app_id"]) for r in
+               rt.user_history(popularity.load_rated(spark, small_dir)).collect()}
+    by_user = {}
+    for r in lists:
+        assert (r["user_id"], r["app_id"]) not in history
+        assert -1e-12 <= r["score"] <= 1.0 + 1e-12
+        by_user.setdefault(r["user_id"], []).append(r)
+    for items in by_user.values():
+        items.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in items] == list(range(1, len(items) + 1))
+        assert all(a["score"] >= b["score"] - 1e-12 for a, b in zip(items, items[1:]))
+        assert len({r["app_id"] for r in items}) == len(items)
+
+
+def test_sample_report_fixed_lists(spark, small_dir):
+    from ludex.plans import content
+    report = pipeline.sample_report(spark, small_dir).collect()
+    popular = sorted((r["rank"], r["app_id"]) for r in
+                     popularity.popular_wilson(spark, small_dir).collect())
+    similar = sorted((r["rank"], r["app_id"]) for r in
+                     content.similar_items(spark, small_dir).collect())
+    assert sorted((r["rank"], r["app_id"]) for r in report if r["list"] == "popular") == popular
+    assert sorted((r["rank"], r["app_id"]) for r in report if r["list"] == "similar") == similar
