@@ -203,9 +203,6 @@ TFIDF_WEIGHTS_SQL = f"WITH {_text_sql(True)} SELECT app_id, term, weight FROM we
 TFIDF_COSINE_TOPK_SQL = f"WITH {_text_sql(False)}, {_topk_sql(10)}"
 BUILD_CONTENT_MODEL_SQL = f"WITH {_text_sql(True)}, {_topk_sql(MODEL_NEIGHBOURS)}"
 
-SIMILAR_ITEMS_SQL = f"""
-WITH {_text_sql(True)}, {_topk_sql(MODEL_NEIGHBOURS)[:-1]}
-"""
 
 TAG_JACCARD_SQL = f"""
 WITH {ENRICHED_CTE},
@@ -327,3 +324,13 @@ def tfidf_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = tfidf.stop_word_list(tables.stop_words(spark, data_dir))
     out = incremental_update(spark, model, changed, stops, new_work_dir(spark, "content_update"))
     return out["changed"]
+
+
+SIMILAR_ITEMS_SQL = f"""
+WITH {content_model_cte()},
+seed AS (SELECT app_id FROM cap WHERE rank = 1)
+SELECT n.rank, n.other_id AS app_id, g.title, n.similarity AS similarity_score
+FROM neigh n JOIN seed s ON s.app_id = n.app_id
+LEFT JOIN (SELECT DISTINCT app_id, title FROM games) g ON g.app_id = n.other_id
+WHERE n.rank <= 10
+"""

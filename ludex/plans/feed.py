@@ -226,3 +226,49 @@ def update_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "update_metrics")
     rows.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------
+
+# Records: elements of the four known arrays of bodies that are JSON objects.
+RECORDS_CTE = """
+posts AS (SELECT DISTINCT post_id, received_at, body FROM feed_posts),
+objs AS (SELECT post_id, received_at, body FROM posts
+         WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+kinds AS (SELECT unnest(['recommendations', 'users', 'games', 'metadata']) AS kind),
+arrays AS (SELECT o.post_id, o.received_at, k.kind, json_extract(o.body, '$."' || k.kind || '"') AS arr
+           FROM objs o JOIN kinds k ON true),
+records AS (SELECT post_id, received_at, kind, CAST(unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS INTEGER) AS pos
+            FROM arrays WHERE json_type(arr) = 'ARRAY')
+"""
+
+PENDING_ROWS_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT post_id, received_at, kind, pos FROM records WHERE received_at >= TIMESTAMPTZ '{PENDING_CUTOFF}+00'
+"""
+
+PENDING_COUNTS_SQL = f"""
+WITH {RECORDS_CTE},
+p AS (SELECT kind FROM records WHERE received_at >= TIMESTAMPTZ '{PENDING_CUTOFF}+00')
+SELECT count(*) FILTER (WHERE kind = 'recommendations') AS recommendations,
+       count(*) FILTER (WHERE kind = 'users') AS users,
+       count(*) FILTER (WHERE kind = 'games') AS games,
+       count(*) FILTER (WHERE kind = 'metadata') AS metadata,
+       count(*) FILTER (WHERE kind IN ('recommendations', 'games')) AS total
+FROM p
+"""
+
+UPDATE_STATUS_SQL = f"""
+WITH {RECORDS_CTE},
+runs AS (SELECT DISTINCT update_id, created_at FROM update_runs),
+last AS (SELECT max(created_at) AS last_update, count(*) AS update_count FROM runs),
+p AS (SELECT kind FROM records, last WHERE last.last_update IS NULL OR received_at > last.last_update)
+SELECT true AS enabled,
+       (SELECT count(*) FROM p WHERE kind = 'recommendations') AS pending_recommendations,
+       (SELECT count(*) FROM p WHERE kind = 'users') AS pending_users,
+       (SELECT count(*) FROM p WHERE kind = 'games') AS pending_games,
+       (SELECT count(*) FROM p WHERE kind = 'metadata') AS pending_metadata,
+       (SELECT count(*) FROM p WHERE kind IN ('recommendations', 'games')) AS pending_total,
+       last_update, update_count
+FROM last
+"""

@@ -195,3 +195,13 @@ pool AS (SELECT * FROM ok WHERE (SELECT count(*) FROM ok) >= 5000
 SELECT review_id, app_id, user_id, is_recommended, hours FROM pool
 ORDER BY md5(CAST(review_id AS VARCHAR) || '#42') LIMIT 5000
 """
+
+
+MATERIALIZE_OR_LOAD_SQL = f"""
+WITH prepared AS ({PREPARE_TRAINING_DATA_SQL}),
+counts AS (SELECT 'train' AS output, count(*) FILTER (WHERE split = 'train') AS rows FROM prepared
+           UNION ALL SELECT 'test', count(*) FILTER (WHERE split = 'test') FROM prepared
+           UNION ALL SELECT 'games_enriched', count(DISTINCT app_id) FROM games),
+runs AS (SELECT 1 AS run, 'computed' AS source UNION ALL SELECT 2, 'loaded')
+SELECT output, CAST(run AS INTEGER) AS run, rows, source FROM counts JOIN runs ON true
+"""
