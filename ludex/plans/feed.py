@@ -272,3 +272,37 @@ SELECT true AS enabled,
        last_update, update_count
 FROM last
 """
+
+# A feed id: a JSON integer, a JSON number truncated toward zero, or text of
+# an optional sign and digits with surrounding blanks.
+def _id_sql(field: str) -> str:
+    v = f"json_extract(e, '$.{field}')"
+    return (f"CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'INTEGER') THEN CAST(json_extract_string(e, '$.{field}') AS BIGINT) "
+            f"WHEN json_type({v}) = 'DOUBLE' THEN CAST(trunc(CAST(json_extract_string(e, '$.{field}') AS DOUBLE)) AS BIGINT) "
+            f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match(json_extract_string(e, '$.{field}'), '\\s*[+-]?[0-9]+\\s*') "
+            f"THEN CAST(trim(json_extract_string(e, '$.{field}'), ' \t\n\r') AS BIGINT) END")
+
+
+VALIDATE_RECORDS_SQL = f"""
+WITH {RECORDS_CTE},
+elems AS (SELECT r.post_id, r.pos, json_extract(a.arr, '$[' || r.pos || ']') AS e
+          FROM records r JOIN arrays a ON a.post_id = r.post_id AND a.kind = r.kind
+          WHERE r.kind = 'recommendations'),
+typed AS (
+  SELECT post_id, pos, e, {_id_sql('user_id')} AS user_id, {_id_sql('app_id')} AS app_id,
+    CASE WHEN json_type(json_extract(e, '$.hours')) IN ('BIGINT', 'UBIGINT', 'INTEGER', 'DOUBLE')
+           THEN CAST(json_extract_string(e, '$.hours') AS DOUBLE)
+         WHEN json_type(json_extract(e, '$.hours')) = 'VARCHAR'
+           THEN TRY_CAST(trim(json_extract_string(e, '$.hours'), ' \t\n\r') AS DOUBLE) END AS hours,
+    json_type(json_extract(e, '$.is_recommended')) AS flag_type,
+    json_extract_string(e, '$.is_recommended') AS flag
+  FROM elems WHERE json_type(e) = 'OBJECT')
+SELECT post_id, pos, user_id, app_id,
+  CASE WHEN json_type(json_extract(e, '$.rating')) IN ('BIGINT', 'UBIGINT', 'INTEGER', 'DOUBLE')
+         THEN CAST(json_extract_string(e, '$.rating') AS DOUBLE)
+       WHEN flag_type IS NOT NULL AND flag_type <> 'NULL' AND hours IS NOT NULL
+         THEN least(10.0, hours / 10.0) * CASE WHEN flag_type = 'BOOLEAN' AND flag = 'true' THEN 1.5 ELSE 0.5 END
+       ELSE 5.0 END AS rating,
+  TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMP) AS event_time
+FROM typed WHERE user_id IS NOT NULL AND app_id IS NOT NULL
+"""
