@@ -11,6 +11,7 @@ from ludex.functions.tags import normalize_tags
 from ludex.operators import catalog as cat
 from ludex.operators import feed as fd
 from ludex.operators.refresh import refresh_schedule
+from ludex.plans.common_sql import RATED_CTE as RATED_CTE_FEED
 from ludex.plans.popularity import load_rated
 from ludex.session import new_work_dir
 from ludex.sources import sinks, tables
@@ -306,3 +307,34 @@ SELECT post_id, pos, user_id, app_id,
   TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMP) AS event_time
 FROM typed WHERE user_id IS NOT NULL AND app_id IS NOT NULL
 """
+
+
+def _int_sql(field: str) -> str:
+    v = f"json_extract(e, '$.{field}')"
+    return (f"CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'INTEGER') "
+            f"THEN CAST(json_extract_string(e, '$.{field}') AS BIGINT) END")
+
+
+UPSERT_LATEST_SQL = f"""
+WITH {RECORDS_CTE},
+elems AS (SELECT r.post_id, r.received_at, r.pos, json_extract(a.arr, '$[' || r.pos || ']') AS e
+          FROM records r JOIN arrays a ON a.post_id = r.post_id AND a.kind = r.kind
+          WHERE r.kind = 'users'),
+feed AS (SELECT {_id_sql('user_id')} AS user_id, {_int_sql('products')} AS products,
+                {_int_sql('reviews')} AS reviews, 1 AS o, received_at, post_id, pos
+         FROM elems),
+versions AS (SELECT user_id, products, reviews, 0 AS o, NULL::TIMESTAMPTZ AS received_at,
+                    NULL::BIGINT AS post_id, NULL::INTEGER AS pos FROM players
+             UNION ALL SELECT * FROM feed WHERE user_id IS NOT NULL)
+SELECT user_id, products, reviews, CASE WHEN max(o) OVER (PARTITION BY user_id) = 1 THEN 'feed' ELSE 'base' END AS origin
+FROM versions
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY o DESC, received_at DESC NULLS LAST,
+                                                      post_id DESC NULLS LAST, pos DESC NULLS LAST) = 1
+"""
+
+RATINGS_APPENDED_SQL = f"""
+WITH {RATED_CTE_FEED},
+accepted AS ({VALIDATE_RECORDS_SQL})
+SELECT 'base' AS origin, review_id AS ref_id, 0 AS pos, user_id, app_id, rating FROM rated
+UNION ALL SELECT 'feed', post_id, pos, user_id, app_id, rating FROM accepted
+"""
