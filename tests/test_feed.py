@@ -131,3 +131,57 @@ def test_pending_after_cutoff(spark, mid_dir):
     counts = feed.pending_counts(spark, mid_dir).first()
     for k in KINDS:
         assert counts[k] == sum(1 for _, kind, _ in exp if kind == k)
+
+
+def _norm_tags(raw):
+    """The tag rule in plain Python (NaN and Infinity count as JSON numbers)."""
+    if raw is None or raw.strip() == "":
+        return []
+    try:
+        value = json.loads(raw.strip())
+    except ValueError:
+        return [raw]
+    if isinstance(value, list):
+        return [v if isinstance(v, str) else json.dumps(v, separators=(",", ":")) for v in value]
+    return []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reenriched_games(spark, data_root, scale):
+    mid_dir = os.path.join(data_root, scale)
+    games = {}
+    for r in pq.read_table(os.path.join(mid_dir, "games.parquet")).to_pylist():
+        games[r["app_id"]] = r["title"]
+    meta = {}
+    for r in pq.read_table(os.path.join(mid_dir, "game_metadata.parquet")).to_pylist():
+        key = (r["updated_at"], (r["description"] is not None, r["description"] or ""),
+               (r["tags"] is not None, r["tags"] or ""))
+        if r["app_id"] not in meta or key > meta[r["app_id"]][0]:
+            meta[r["app_id"]] = (key, r["description"], _norm_tags(r["tags"]))
+    current_meta = {k: (v[1], v[2]) for k, v in meta.items()}
+    changed = set()
+    for post_id, kind, pos, rec in expected_records(mid_dir):
+        if kind not in ("games", "metadata") or not isinstance(rec, dict):
+            continue
+        app = _valid_id(rec.get("app_id"))
+        if app is None:
+            continue
+        changed.add(app)
+        if kind == "games":
+            title = rec.get("title")
+            games[app] = title if isinstance(title, str) else None
+        else:
+            desc = rec.get("description")
+            tags = rec.get("tags")
+            if isinstance(tags, list):
+                tags = [t if isinstance(t, str) else json.dumps(t) for t in tags]
+            elif isinstance(tags, str):
+                tags = _norm_tags(tags)
+            else:
+                tags = []
+            current_meta[app] = (desc if isinstance(desc, str) else None, tags)
+    exp = {a: (games.get(a), (current_meta.get(a, (None, []))[0] or ""),
+               current_meta.get(a, (None, []))[1]) for a in changed}
+    got = {r["app_id"]: (r["title"], r["description"], list(r["tags"]))
+           for r in feed.reenrich_changed(spark, mid_dir).collect()}
+    assert got == exp
