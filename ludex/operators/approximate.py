@@ -73,9 +73,9 @@ def pruned_index_topk(weights: DataFrame, k: int, keep_terms: int = 64, max_df:
         F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("v"))
     va = vec.select(id_col, F.col("v").alias("va"))
     vb = vec.select(F.col(id_col).alias("other_id"), F.col("v").alias("vb"))
-    dot = F.aggregate(F.map_entries("va"), F.lit(0.0),
-                      lambda acc, e: acc + e["value"] * F.coalesce(
-                          F.try_element_at(F.col("vb"), e["key"]), F.lit(0.0)))
+    # align both maps once per pair (keys hashed), then sum the products
+    products = F.map_zip_with("va", "vb", lambda k, x, y: F.coalesce(x * y, F.lit(0.0)))
+    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda acc, x: acc + x)
     exact = cands.join(va, id_col).join(vb, "other_id").select(
         id_col, "other_id", dot.alias("similarity"))
     best = top_n_per_key(exact, id_col, order_desc_then_id("similarity", "other_id"), k)
