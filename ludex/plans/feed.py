@@ -338,3 +338,30 @@ accepted AS ({VALIDATE_RECORDS_SQL})
 SELECT 'base' AS origin, review_id AS ref_id, 0 AS pos, user_id, app_id, rating FROM rated
 UNION ALL SELECT 'feed', post_id, pos, user_id, app_id, rating FROM accepted
 """
+
+# The refresh rule walked post by post (a recursive CTE carrying the pending
+# total and the time of the last refresh).
+REFRESH_DUE_SQL = f"""
+WITH RECURSIVE {RECORDS_CTE},
+counts AS (SELECT p.post_id, p.received_at, coalesce(k.c, 0) AS c,
+                  row_number() OVER (ORDER BY p.received_at, p.post_id) AS rn
+           FROM posts p LEFT JOIN (SELECT post_id, count(*) AS c FROM records
+                                   WHERE kind IN ('recommendations', 'games') GROUP BY post_id) k
+           ON k.post_id = p.post_id),
+steps AS (
+  SELECT 0::BIGINT AS rn, 0::BIGINT AS pending, NULL::TIMESTAMPTZ AS last_t,
+         NULL::BIGINT AS post_id, NULL::TIMESTAMPTZ AS received_at, NULL::BIGINT AS total,
+         NULL::VARCHAR AS reason
+  UNION ALL
+  SELECT c.rn,
+         CASE WHEN f.fire THEN 0 ELSE f.tot END,
+         CASE WHEN f.fire THEN c.received_at ELSE s.last_t END,
+         c.post_id, c.received_at, f.tot,
+         CASE WHEN NOT f.fire THEN NULL WHEN f.tot >= 100 THEN 'size'
+              WHEN s.last_t IS NULL THEN 'first' ELSE 'age' END
+  FROM steps s JOIN counts c ON c.rn = s.rn + 1,
+       LATERAL (SELECT s.pending + c.c AS tot,
+                       (s.pending + c.c) > 0 AND ((s.pending + c.c) >= 100 OR s.last_t IS NULL
+                        OR epoch_us(c.received_at) - epoch_us(s.last_t) >= 300000000) AS fire) f)
+SELECT post_id, received_at, total AS pending_total, reason FROM steps WHERE reason IS NOT NULL
+"""
