@@ -53,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            # a folder on one machine is invisible to the other executors
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="ludex-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
