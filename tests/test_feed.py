@@ -185,3 +185,46 @@ def test_reenriched_games(spark, data_root, scale):
     got = {r["app_id"]: (r["title"], r["description"], list(r["tags"]))
            for r in feed.reenrich_changed(spark, mid_dir).collect()}
     assert got == exp
+
+
+def test_update_metrics(spark, mid_dir):
+    games = {r["app_id"] for r in pq.read_table(os.path.join(mid_dir, "games.parquet")).to_pylist()}
+    users = {r["user_id"] for r in pq.read_table(os.path.join(mid_dir, "players.parquet")).to_pylist()}
+    reviews = {r["review_id"] for r in
+               pq.read_table(os.path.join(mid_dir, "recommendations.parquet")).to_pylist()}
+    per_post = {}
+    for post_id, kind, pos, rec in expected_records(mid_dir):
+        acc = per_post.setdefault(post_id, {"c": 0, "s": 0, "g": 0, "u": 0, "gids": [], "uids": []})
+        if kind in ("recommendations", "games"):
+            acc["c"] += 1
+        if kind == "games":
+            acc["g"] += 1
+            if isinstance(rec, dict) and _valid_id(rec.get("app_id")) is not None:
+                acc["gids"].append(_valid_id(rec.get("app_id")))
+        if kind == "users" and isinstance(rec, dict) and _valid_id(rec.get("user_id")) is not None:
+            acc["u"] += 1
+            acc["uids"].append(_valid_id(rec.get("user_id")))
+        if (kind == "recommendations" and isinstance(rec, dict)
+                and _valid_id(rec.get("user_id")) is not None
+                and _valid_id(rec.get("app_id")) is not None):
+            acc["s"] += 1
+    exp, pending, last, accepted = [], None, None, 0
+    window = {"s": 0, "g": 0, "u": 0}
+    pending = 0
+    for p in _posts(mid_dir):
+        acc = per_post.get(p["post_id"], {"c": 0, "s": 0, "g": 0, "u": 0, "gids": [], "uids": []})
+        pending += acc["c"]
+        for k in window:
+            window[k] += acc[k]
+        accepted += acc["s"]
+        games.update(acc["gids"])
+        users.update(acc["uids"])
+        t = p["received_at"]
+        if pending > 0 and (pending >= 100 or last is None or (t - last).total_seconds() >= 300):
+            exp.append((len(exp) + 1, p["post_id"], window["s"], window["g"], window["u"],
+                        len(games), len(users), len(reviews) + accepted))
+            pending, last, window = 0, t, {"s": 0, "g": 0, "u": 0}
+    cols = ["update_id", "post_id", "num_samples", "num_new_games", "num_new_users",
+            "total_games", "total_users", "total_recommendations"]
+    got = sorted(tuple(r) for r in feed.update_metrics(spark, mid_dir).select(*cols).collect())
+    assert got == sorted(exp)
