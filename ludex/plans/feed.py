@@ -111,9 +111,17 @@ def reenrich_changed(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("tags"), cat.empty_tags()).alias("tags")))
 
 
+def utc_instant(text: str):
+    """A 'YYYY-MM-DD HH:MM:SS' UTC time as an absolute timestamp literal,
+    whatever the session time zone."""
+    import datetime as dt
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp() * 1_000_000)))
+
+
 def pending_records(spark: SparkSession, data_dir: str, cutoff: str = PENDING_CUTOFF) -> DataFrame:
     recs = feed_records(spark, data_dir)
-    return recs.filter(F.col("received_at") >= F.to_timestamp(F.lit(cutoff)))
+    return recs.filter(F.col("received_at") >= utc_instant(cutoff))
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
