@@ -147,17 +147,20 @@ def update_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending feed records after the last logged refresh, the time of that
     refresh and the number of refreshes."""
     runs = tables.update_runs(spark, data_dir, ["created_at"])
-    last = runs.agg(F.max("created_at").alias("last_update"),
+    # two numbers reach the driver: the last refresh (epoch micros) and the count
+    last = runs.agg(F.max(F.unix_micros("created_at")).alias("last_us"),
                     F.count(F.lit(1)).alias("update_count")).first()
     recs = feed_records(spark, data_dir)
-    if last["last_update"] is not None:
-        recs = recs.filter(F.col("received_at") > F.lit(last["last_update"]))
+    last_ts = F.lit(None).cast("timestamp")
+    if last["last_us"] is not None:
+        last_ts = F.timestamp_micros(F.lit(int(last["last_us"])))
+        recs = recs.filter(F.col("received_at") > last_ts)
     counts = kind_counts(recs)
     return counts.select(
         F.lit(True).alias("enabled"),
         *[F.col(k).alias(f"pending_{k}") for k in ("recommendations", "users", "games", "metadata")],
         F.col("total").alias("pending_total"),
-        F.lit(last["last_update"]).cast("timestamp").alias("last_update"),
+        last_ts.alias("last_update"),
         F.lit(int(last["update_count"])).cast("long").alias("update_count"))
 
 
