@@ -53,13 +53,6 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=_sort_key)
-
-
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
     cols = df.columns
