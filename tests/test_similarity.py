@@ -47,3 +47,28 @@ def test_matches_brute_force(spark, measure):
     for i, exp in expected.items():
         assert [b for b, _ in result[i]] == [b for b, _ in exp], i
         assert np.allclose([s for _, s in result[i]], [s for _, s in exp], atol=1e-9)
+
+
+def test_dense_vectors_grouped_by_length(spark, tmp_path):
+    """Made-up embeddings: two lengths, a zero vector, a NaN and a null."""
+    from ludex.plans import content
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(1, 13)]
+    rows += [(i, [float(x) for x in rng.normal(size=6)]) for i in range(13, 20)]
+    rows += [(20, [0.0] * 4), (21, [1.0, float("nan"), 0.0, 1.0]), (22, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    df.write.mode("overwrite").parquet(str(tmp_path / "embeddings.parquet"))
+    got = content.dense_cosine_topk(spark, str(tmp_path), k=3).collect()
+    vecs = {i: np.array(v, dtype=np.float32).astype(float) for i, v in rows[:19]}
+    ids = {r["vec_id"] for r in got}
+    assert ids == set(range(1, 20))
+    for r in got:
+        a, b = vecs[r["vec_id"]], vecs[r["other_id"]]
+        assert len(a) == len(b) and r["vec_id"] != r["other_id"]
+        assert r["similarity"] == pytest.approx(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
+    for i in range(1, 20):
+        same = [j for j in vecs if j != i and len(vecs[j]) == len(vecs[i])]
+        exp = sorted(same, key=lambda j: (-round(float(vecs[i] @ vecs[j] / (
+            np.linalg.norm(vecs[i]) * np.linalg.norm(vecs[j]))), 9), j))[:3]
+        assert [r["other_id"] for r in sorted((r for r in got if r["vec_id"] == i),
+                                              key=lambda r: r["rank"])] == exp
