@@ -96,3 +96,27 @@ def test_tag_jaccard_neighbours(spark, tag_sets):
     assert got[2] == 0.0 and got[5] == 0.0
     ranks = [r["other_id"] for r in top.filter("app_id = 1").orderBy("rank").collect()]
     assert ranks == [3, 4, 2, 5]
+
+
+def test_tag_rule_edge_cases(spark):
+    """Raw tag fields made up for the test, one per branch of the rule."""
+    import json
+    from ludex.functions.tags import normalize_tags
+    raw = [None, "", "   ", "\t\n", "Action", "  Indie ", '{"genre": "RPG"}', "12", '"solo"',
+           "true", "null", "[]", '["A", " b ", "A"]', '  ["x", 2, 1.5, true]  ', "[broken",
+           "NaN", '[["a"], {"b": 1}]']
+
+    def rule(t):
+        if t is None or t.strip() == "":
+            return []
+        try:
+            v = json.loads(t.strip())
+        except ValueError:
+            return [t]
+        if isinstance(v, list):
+            return [e if isinstance(e, str) else json.dumps(e, separators=(",", ":")) for e in v]
+        return []
+
+    df = spark.createDataFrame([(r,) for r in raw], "tags string")
+    got = [list(r["t"]) for r in df.select(normalize_tags("tags").alias("t")).collect()]
+    assert got == [rule(r) for r in raw]
