@@ -36,3 +36,16 @@ def test_history_rows_each_count(spark, small_dir):
     ratings = load_rated(spark, small_dir)
     hist = rt.user_history(ratings)
     assert hist.agg(F.sum("reviews")).first()[0] == ratings.count()
+
+
+def test_grid_picks_one_best(spark, small_dir):
+    from ludex.plans import models
+    rows = models.als_grid(spark, small_dir).collect()
+    assert len(rows) == 27
+    assert {(r["rank"], r["reg"], r["alpha"]) for r in rows} == {
+        (k, g, a) for k in (10, 20, 50) for g in (0.01, 0.1, 1.0) for a in (0.5, 1.0, 2.0)}
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1
+    scored = [r for r in rows if r["rmse"] is not None]
+    top = min(scored, key=lambda r: (r["rmse"], r["rank"], r["reg"], r["alpha"]))
+    assert (best[0]["rank"], best[0]["reg"], best[0]["alpha"]) == (top["rank"], top["reg"], top["alpha"])
