@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import chat_views, decontamination, licences, mixing, near_dedup, secrets, toxicity
+from ludex.llm import (chat_views, decontamination, language_model, licences, mixing, near_dedup, secrets,
+                       toxicity, vector_graph)
 from ludex.sources.tables import read_table
 
 
@@ -53,6 +54,16 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.size("phrases") > 0, 1.0).otherwise(best).alias("score"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    return vector_graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability, learned from six sevenths of them."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), fold(7) != 2)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
