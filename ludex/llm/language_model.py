@@ -6,116 +6,65 @@ context was seen: contexts fall into buckets by frequency, and each bucket has
 weights of its own, found by expectation-maximisation on counts from which the
 occurrence at hand has been deleted.
 
-Counts cover the whole corpus and never sit on one machine. Documents are
-packed into blocks; a block lists its distinct words and word pairs once, as
-sorted hashes dealt into parts by value. Each part adds up its counts over all
-blocks and answers every block with totals in the order in which it asked.
+Counts of words and word pairs cover the whole corpus and never sit on one
+machine; ``blocks`` says how documents get those that they need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.blocks import (ASKED, answers, by_block, pack, parts_for, question, read_replies, reply,
+                              unpack)
 from ludex.llm.text import distinct, row_function, scramble, word_hashes
-from ludex.session import checkpoint_root
 
-#: Bytes of text in a block, and words and pairs that a part counts.
-BLOCK_BYTES, PART_KEYS = 24 << 20, 2_000_000
 #: Frequency buckets of contexts, one for each power of two.
 BUCKETS = 32
 _END = np.uint64(0x5E4D0FD0C5A11E00)
 
 
-def pack(docs: DataFrame, training: Column) -> DataFrame:
-    """Blocks of documents: their ids, training flags, lengths and texts."""
-    schema = "ids array<bigint>, training array<boolean>, sizes array<bigint>, texts binary"
-    kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
-
-    def block(rows: list[tuple]) -> pa.RecordBatch:
-        ids, flags, texts = zip(*rows)
-        packed = pa.compress(b"".join(texts), codec="zstd", asbytes=True)
-        values = [list(ids), list(flags), [len(t) for t in texts], packed]
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], schema.split()[::2])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                rows.append(row)
-                size += len(row[2]) + 64
-                if size >= BLOCK_BYTES:
-                    yield block(rows)
-                    rows, size = [], 0
-        if rows:
-            yield block(rows)
-
-    chosen = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"),
-                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return chosen.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
-
-
 def tokens_of(sizes: list[int], texts: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all tokens of a block, keys of the pairs they end, and the
     number of tokens of each document. Every text closes with an end token,
     which is also the context of the first word. Pair keys are odd, others even."""
-    data = pa.decompress(texts, decompressed_size=sum(sizes), codec="zstd", asbytes=True) if sum(sizes) else b""
-    ends = np.cumsum(sizes).tolist()
-    words = [np.append(word_hashes(data[end - size:end]), _END) for size, end in zip(sizes, ends)]
+    words = [np.append(word_hashes(text), _END) for text in unpack(sizes, texts)]
     tokens, counts = np.concatenate(words) & ~np.uint64(1), np.array([len(w) for w in words])
     before = np.roll(tokens, 1)
     before[0] = _END
     return tokens, scramble(before * np.uint64(3) + tokens) | np.uint64(1), counts
 
 
-def part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part's range of values starts in sorted ``keys``, and the end."""
-    starts = [2**64 * part // parts for part in range(1, parts)]
-    return np.concatenate([[0], np.searchsorted(keys, np.array(starts, np.uint64)), [len(keys)]]).astype(int)
-
-
 def ask(parts: int):
-    """The distinct keys of a block with their training counts, by part."""
+    """Ask for all tokens and pairs of a block; only training documents count."""
     def run(training: list[bool], sizes: list[int], texts: bytes) -> list[tuple]:
         tokens, pairs, counts = tokens_of(sizes, texts)
         used = np.repeat(np.array(training), counts)
-        keys = distinct(np.concatenate([tokens, pairs]))
-        learned = np.sort(np.concatenate([tokens[used], pairs[used]]))
-        totals = (np.searchsorted(learned, keys, "right") - np.searchsorted(learned, keys)).astype(np.uint32)
-        bounds = part_bounds(keys, parts)
-        return [(part, keys[a:b].tobytes(), totals[a:b].tobytes())
-                for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        return question(np.concatenate([tokens, pairs]), np.concatenate([tokens[used], pairs[used]]), parts)
 
     return run
 
 
 def answer(asked: list[dict]) -> dict:
-    """Totals over all blocks, for each block in the order of its keys, with
-    the number of distinct words and of tokens among them."""
+    """Totals over all blocks; first and second are the distinct training
+    words among them and the training tokens."""
     keys = [np.frombuffer(row["keys"], np.uint64) for row in asked]
     every = distinct(np.concatenate(keys))
     totals = np.zeros(len(every), np.int64)
     places = [np.searchsorted(every, own) for own in keys]
     for row, place in zip(asked, places):
         totals[place] += np.frombuffer(row["counts"], np.uint32)
-    replies = [(row["block"], pa.compress(totals[place].tobytes(), codec="zstd", asbytes=True), len(place))
-               for row, place in zip(asked, places)]
     single = totals[every % np.uint64(2) == 0]
-    return {"words": int((single > 0).sum()), "tokens": int(single.sum()), "replies": replies}
+    return {"first": int((single > 0).sum()), "second": int(single.sum()),
+            "replies": [reply(row["block"], totals[place]) for row, place in zip(asked, places)]}
 
 
 def counts_of(sizes: list[int], texts: bytes, replies: list[dict]) -> tuple[np.ndarray, ...]:
     """Corpus counts for each token of a block: of itself, of its context and
     of both in a row; and the number of tokens of each document."""
     tokens, pairs, counts = tokens_of(sizes, texts)
-    keys = distinct(np.concatenate([tokens, pairs, [_END]]))
-    totals = np.concatenate([np.frombuffer(pa.decompress(r["counts"], decompressed_size=8 * r["size"], codec="zstd",
-                                                         asbytes=True), np.int64)
-                             for r in sorted(replies, key=lambda r: r["part"])])
+    keys, totals = distinct(np.concatenate([tokens, pairs])), read_replies(replies)
     own = totals[np.searchsorted(keys, tokens)]
     context = np.roll(own, 1)
     context[0] = totals[np.searchsorted(keys, _END)]
@@ -156,29 +105,21 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     alone; repeated rows count and are scored each time; without training rows
     nothing is known and every token gets the uniform share.
     """
-    checkpoint_root(docs.sparkSession)
-    blocks = pack(docs, training).checkpoint()
-    size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    asking = row_function(ask(1 + size // (8 * PART_KEYS)), "array<struct<part: int, keys: binary, counts: binary>>")
-    asked = (blocks.select("block", F.explode(asking("training", "sizes", "texts")).alias("asked"))
-             .select("block", "asked.*"))
-    answering = row_function(answer, "struct<words: bigint, tokens: bigint, "
-                                     "replies: array<struct<block: bigint, counts: binary, size: bigint>>>")
-    answered = (asked.groupBy("part").agg(F.collect_list(F.struct("block", "keys", "counts")).alias("asked"))
-                .select("part", answering("asked").alias("answer")).select("part", "answer.*").checkpoint())
-    replies = (answered.select("part", F.explode("replies").alias("reply")).select("part", "reply.*")
-               .groupBy("block").agg(F.collect_list(F.struct("part", "counts", "size")).alias("replies")))
-    known = blocks.join(replies, "block")
-    words, tokens = (n or 0 for n in answered.agg(F.sum("words"), F.sum("tokens")).first())
+    blocks = pack(docs, training)
+    asking = row_function(ask(parts_for(blocks, 8)), ASKED)
+    asked = blocks.select("block", F.explode(asking("chosen", "sizes", "texts")).alias("asked")).select("block", "asked.*")
+    answered = answers(asked, answer)
+    known = blocks.join(by_block(answered, "replies"), "block")
+    words, tokens = (n or 0 for n in answered.agg(F.sum("first"), F.sum("second")).first())
 
     tallied = row_function(tally(tokens), "array<struct<bucket: int, pair: int, word: int, n: bigint>>")
-    table = (known.select(F.explode(tallied("training", "sizes", "texts", "replies")).alias("row")).select("row.*")
+    table = (known.select(F.explode(tallied("chosen", "sizes", "texts", "replies")).alias("row")).select("row.*")
              .groupBy("bucket", "pair", "word").agg(F.sum("n")))
     weights = fit_weights(np.array(table.collect(), float).reshape(-1, 4), 1 / (words + 1))
 
     scored = row_function(score(weights, words, tokens), "array<struct<doc_id: bigint, held_out: boolean, n_tokens: bigint, "
                                                          "n_known: bigint, base_score: double, score: double>>")
-    return (known.select(F.explode(scored("ids", "training", "sizes", "texts", "replies")).alias("row")).select("row.*")
+    return (known.select(F.explode(scored("ids", "chosen", "sizes", "texts", "replies")).alias("row")).select("row.*")
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import (chat_views, decontamination, language_model, licences, mixing, near_dedup, secrets,
-                       toxicity, vector_graph)
+from ludex.llm import (chat_views, decontamination, language_model, licences, mixing, near_dedup, repeats,
+                       secrets, toxicity, vector_graph)
 from ludex.sources.tables import read_table
 
 
@@ -64,6 +64,15 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(read_table(spark, data_dir, "documents"), fold(7) != 2)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that the
+    corpus holds more than once."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found inside documents."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
