@@ -29,7 +29,7 @@ BANDS, ROWS = 24, 5
 #: Minima per signature (a byte each), and how many are compared at a time.
 MINIMA, BATCH = 384, 32
 #: Texts of a bucket that meet in one task: those that stand apart, and others.
-APART, OTHERS = 64, 512
+APART, OTHERS = 512, 512
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_SALTS = np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40)
 
@@ -100,13 +100,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     centres = rows.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("_last"))
     buckets = rows.join(centres.filter("centre < _last").drop("_last"), "key").checkpoint()
     members = buckets.select("doc_id").distinct()
-    signatures = distinct.select("doc_id", "signature").join(members, "doc_id", "left_semi").checkpoint()
+    signatures = distinct.select("doc_id", "signature", "bands").join(members, "doc_id", "left_semi").checkpoint()
     texts = known.join(members, "doc_id", "left_semi").checkpoint()
 
     stars = buckets.filter("centre < doc_id").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = verified(screened(stars, signatures, least), texts, width, percent).checkpoint()
     groups = components(links)
-    more = verified(apart_pairs(buckets, groups, signatures, least), texts, width, percent)
+    more = apart_links(buckets, groups, signatures.join(texts, "doc_id"), least, width, percent)
     groups = components(more.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     labelled = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
@@ -140,24 +140,31 @@ def screened(pairs: DataFrame, signatures: DataFrame, least: list[int]) -> DataF
         "similar").select("a", "b")
 
 
+def overlap(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share ``percent`` of their union."""
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(two) - shared)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def linked(left: bytes, right: bytes) -> bool:
-        one, two = cached_set(left, width), cached_set(right, width)
-        shared = len(np.intersect1d(one, two, assume_unique=True))
-        return 100 * shared >= percent * (len(one) + len(two) - shared) and shared > 0
+        return overlap(cached_set(left, width), cached_set(right, width), percent)
 
     both = with_both(pairs, texts, "text")
     return both.select("a", "b", text_function(linked, "boolean")("left", "right").alias("linked")).filter(
         "linked").select("a", "b")
 
 
-def apart_pairs(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, least: list[int]) -> DataFrame:
-    """Pairs of one bucket but different groups that their signatures do not
-    rule out, leaving out those with the bucket's centre, which are decided.
+def apart_links(buckets: DataFrame, groups: DataFrame, members: DataFrame, least: list[int], width: int,
+                percent: int) -> DataFrame:
+    """Links (a, b) between texts of one bucket that are in different groups,
+    leaving out those with the bucket's centre, which are decided.
 
     Texts outside the centre's group meet all others of the bucket. Both sides
-    are dealt into parts, and one task compares a part with a part.
+    are dealt into parts, and one task compares a part with a part: signatures
+    first, then, where no earlier bucket has the pair too, the full sets. Only
+    links leave the task.
     """
     grouped = (buckets.join(groups, F.col("doc_id") == F.col("node"), "left")
                .select("key", "doc_id", "centre", F.coalesce("component", "doc_id").alias("label")))
@@ -166,7 +173,7 @@ def apart_pairs(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, le
         F.max("label").alias("_last")).filter("_first < _last and n > 2").drop("_first", "_last")
     rows = grouped.join(mixed, "key").filter("doc_id <> centre").withColumn("apart", F.col("label") != F.col("main"))
     outside = rows.groupBy("key").agg(F.count_if("apart").alias("n_apart")).filter("n_apart > 0")
-    rows = rows.join(outside, "key").join(signatures, "doc_id")
+    rows = rows.join(outside, "key").join(members, "doc_id")
     left, right = F.ceil(F.col("n_apart") / APART).cast("int"), F.ceil(F.col("n") / OTHERS).cast("int")
     place = F.xxhash64("doc_id")
     every = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
@@ -174,16 +181,21 @@ def apart_pairs(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, le
     dealt = dealt.unionAll(rows.filter("apart").select("*", every(right).alias("part"), F.pmod(place, left).alias("turn"))
                            .withColumn("side", F.lit(True)))
 
-    def compare(block: list[dict]) -> list[tuple[int, int]]:
-        ids, labels, sides = (np.array([row[c] for row in block]) for c in ("doc_id", "label", "side"))
-        bytes_of = np.frombuffer(b"".join(row["signature"] for row in block), np.uint8).reshape(len(block), MINIMA)
+    def compare(key: int, block: list[dict]) -> list[tuple[int, int]]:
+        labels, sides = (np.array([row[c] for row in block]) for c in ("label", "side"))
+        signatures = np.frombuffer(b"".join(row["signature"] for row in block), np.uint8).reshape(len(block), MINIMA)
+        bands = np.array([row["bands"] for row in block])
         one, two = np.flatnonzero(sides), np.flatnonzero(~sides)
         i, j = np.repeat(one, len(two)), np.tile(two, len(one))
         i, j = i[different := labels[i] != labels[j]], j[different]
-        found = surviving(bytes_of[i], bytes_of[j], least)
-        return sorted({(min(a, b), max(a, b)) for a, b in zip(ids[i[found]].tolist(), ids[j[found]].tolist())})
+        i, j = i[found := surviving(signatures[i], signatures[j], least)], j[found]
+        first = (bands[i] == bands[j]).argmax(axis=1)
+        i, j = i[here := bands[i, first] == key], j[here]
+        sets = {n: shingle_set(block[n]["text"].encode(), width) for n in {*i.tolist(), *j.tolist()}}
+        return [(block[a]["doc_id"], block[b]["doc_id"]) for a, b in zip(i.tolist(), j.tolist())
+                if overlap(sets[a], sets[b], percent)]
 
     pairs = row_function(compare, "array<struct<a: bigint, b: bigint>>")
     return (dealt.groupBy("key", "turn", "part")
-            .agg(F.collect_list(F.struct("doc_id", "label", "side", "signature")).alias("block"))
-            .select(F.explode(pairs("block")).alias("pair")).select("pair.*").distinct())
+            .agg(F.collect_list(F.struct("doc_id", "label", "side", "signature", "bands", "text")).alias("block"))
+            .select(F.explode(pairs("key", "block")).alias("pair")).select("pair.*").distinct())
