@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Non-standard number literals that lenient JSON readers accept as values.
-JSON_NUMBER_WORDS = ["NaN", "Infinity", "-Infinity"]
+from ludex.functions.json_text import NUMBER_WORDS, whole_json
 
 
 def _col(c) -> Column:
@@ -24,24 +23,23 @@ def _col(c) -> Column:
 
 
 def trim_blanks(c) -> Column:
-    """Trim all leading and trailing whitespace (not only spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim all leading and trailing white space of any script."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def normalize_tags(raw="tags") -> Column:
     raw = _col(raw)
     text = trim_blanks(raw)
-    parsed = F.try_parse_json(text)
+    parsed = whole_json(text)
     kind = F.schema_of_variant(parsed)
     empty = F.array().cast("array<string>")
     as_array = F.from_json(text, "array<string>")
     as_array = F.transform(as_array, lambda e: F.coalesce(e, F.lit("null")))
     return (F.when(raw.isNull(), empty)
             .when(text == "", empty)
-            .when(text.isin(*JSON_NUMBER_WORDS), empty)
+            .when(text.isin(*NUMBER_WORDS), empty)
             .when(parsed.isNull(), F.array(raw))
-            .when(kind.startswith("ARRAY") & text.endswith("]"), as_array)
-            .when(kind.startswith("ARRAY"), F.array(raw))
+            .when(kind.startswith("ARRAY"), as_array)
             .otherwise(empty))
 
 

@@ -7,11 +7,6 @@
   no de-duplication shuffle is needed; the exact Jaccard index of each
   candidate is then computed from the tag arrays. The probability that a
   pair with index J becomes a candidate is 1 - (1 - J^rows)^bands.
-* ``pruned_index_topk``: approximate top-k by sum of weight products.
-  Candidates share one of each item's ``keep_terms`` heaviest terms, and
-  terms carried by more than ``max_df`` items are not used for candidates
-  (their postings would form the largest join keys); each candidate's
-  exact similarity is then computed over all shared terms.
 """
 
 from __future__ import annotations
@@ -19,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.operators.ranking import order_desc_then_id, top_n_per_key
-
 
 def minhash_signature(tags, rows: int, bands: int):
     n = rows * bands
@@ -52,31 +45,3 @@ def minhash_pairs(items: DataFrame, threshold: float, rows: int = 3, bands: int
         F.col(f"a.{id_col}").alias(id_col), F.col(f"b.{id_col}").alias("other_id"),
         (inter / union).alias("similarity"))
     return pairs.filter(F.col("similarity") >= threshold)
-
-
-def pruned_index_topk(weights: DataFrame, k: int, keep_terms: int = 64, max_df: int = 500,
-                      id_col: str = "app_id") -> DataFrame:
-    """(id, rank, other_id, similarity) approximate top-k by sum of weight
-    products; every returned similarity is exact."""
-    heavy = top_n_per_key(weights, id_col, [F.col("weight").desc(), F.col("term").asc()],
-                          keep_terms, "_r")
-    df = weights.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    usable = heavy.join(df.filter(F.col("df") <= max_df), "term", "left_semi").select(id_col, "term")
-    a, b = usable.alias("a"), usable.alias("b")
-    cands = (a.join(b, (F.col("a.term") == F.col("b.term"))
-                    & (F.col(f"a.{id_col}") != F.col(f"b.{id_col}")))
-             .select(F.col(f"a.{id_col}").alias(id_col), F.col(f"b.{id_col}").alias("other_id"))
-             .distinct())
-    # each item's whole vector as one map row: re-scoring a candidate is one
-    # row per pair, not one row per shared term
-    vec = weights.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("v"))
-    va = vec.select(id_col, F.col("v").alias("va"))
-    vb = vec.select(F.col(id_col).alias("other_id"), F.col("v").alias("vb"))
-    # align both maps once per pair (keys hashed), then sum the products
-    products = F.map_zip_with("va", "vb", lambda k, x, y: F.coalesce(x * y, F.lit(0.0)))
-    dot = F.aggregate(F.map_values(products), F.lit(0.0), lambda acc, x: acc + x)
-    exact = cands.join(va, id_col).join(vb, "other_id").select(
-        id_col, "other_id", dot.alias("similarity"))
-    best = top_n_per_key(exact, id_col, order_desc_then_id("similarity", "other_id"), k)
-    return best.select(id_col, F.col("rank").cast("int").alias("rank"), "other_id", "similarity")

@@ -160,4 +160,7 @@ def fold_in(ratings: DataFrame, item_factors: DataFrame, gram: np.ndarray,
                              "features": [x.astype(np.float32).tolist()]})
 
     partials = rows.mapInPandas(partial, "user_id long, a array<double>, b array<double>, n long")
-    return partials.groupBy("user_id").applyInPandas(solve, "user_id long, features array<float>")
+    solved = partials.groupBy("user_id").applyInPandas(solve, "user_id long, features array<float>")
+    none = F.array_repeat(F.lit(0.0).cast("float"), k)
+    return (ratings.select("user_id").distinct().join(solved, "user_id", "left")
+            .withColumn("features", F.coalesce("features", none)))

@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.functions.json_text import whole_json
 from ludex.functions.rating import implicit_rating
 from ludex.functions.tags import normalize_tags
 
 KINDS = ("recommendations", "users", "games", "metadata")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 ID_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
@@ -36,7 +38,7 @@ def _is_numeric(kind: Column) -> Column:
 def parsed_posts(posts: DataFrame) -> DataFrame:
     """Posts with ``body_v``: the body as VARIANT when it is a JSON object,
     else null (cut-off text, arrays, scalars, empty text)."""
-    v = F.try_parse_json("body")
+    v = whole_json(F.col("body"))
     return posts.withColumn(
         "body_v", F.when(_kind_of(v).startswith("OBJECT"), v))
 
@@ -83,7 +85,7 @@ def number_field(rec: Column, field: str, allow_text: bool = False) -> Column:
     out = F.when(_is_numeric(kind), F.try_variant_get(rec, f"$.{field}", "double"))
     if allow_text:
         text = F.regexp_replace(F.try_variant_get(rec, f"$.{field}", "string"), r"^\s+|\s+$", "")
-        out = out.when(kind == "STRING", text.try_cast("double"))
+        out = out.when((kind == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast("double"))
     return out
 
 

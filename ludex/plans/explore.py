@@ -3,7 +3,7 @@ box plots, recommendation rates, column profiles and table counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.operators import profile
@@ -321,6 +321,12 @@ FROM reviews r JOIN catalogue c ON c.app_id = r.app_id
 """
 
 
+def utc_text(moment: str) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(moment))).cast("string")
+
+
 def display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of catalogued games with title, comma-joined tags and a
     readable posting time (UTC)."""
@@ -328,7 +334,7 @@ def display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     e = enriched_catalogue(spark, data_dir).select("app_id", "title", "tags")
     return r.join(e, "app_id").select(
         "review_id", "app_id", "title", F.array_join("tags", ", ").alias("tags_str"),
-        F.date_format(F.col("posted_at"), "yyyy-MM-dd HH:mm:ss").alias("posted"))
+        utc_text("posted_at").alias("posted"))
 
 
 DISPLAY_ROWS_SQL = f"""

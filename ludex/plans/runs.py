@@ -3,15 +3,12 @@ the quality/cost trend and checkpoint retention."""
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.operators.ranking import top_n, top_n_per_key
 from ludex.schemas import UPDATE_RUNS
-from ludex.session import is_local_uri, local_path, path_exists
+from ludex.session import path_exists
 from ludex.sources import tables
 
 RUN_COLUMNS = [f.name for f in UPDATE_RUNS.fields]
@@ -94,34 +91,12 @@ def retention(r: DataFrame, keep: int = KEEP_PER_TYPE) -> DataFrame:
                     F.coalesce(F.col("keep"), F.lit(False)).alias("keep")))
 
 
-def retention_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which checkpoints of the refresh log to keep (no folders touched)."""
+def checkpoint_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checkpoints of the refresh log to keep and which to delete; deleting is left to the
+    owner of the folders."""
     return retention(runs(spark, data_dir))
 
 
-def prune_checkpoints(root: str, marked: DataFrame) -> int:
-    """Delete ``<root>/<checkpoint>`` folders marked keep = false. Only a
-    local copy is pruned: under a remote root nothing is deleted."""
-    if not is_local_uri(root):
-        return 0
-    base = local_path(root)
-    removed = 0
-    for r in marked.filter(~F.col("keep")).select("checkpoint").distinct().toLocalIterator():
-        path = os.path.join(base, r["checkpoint"])
-        if os.path.isdir(path):
-            shutil.rmtree(path)
-            removed += 1
-    return removed
-
-
-def retain_checkpoints(spark: SparkSession, data_dir: str, local_root: str) -> DataFrame:
-    """Mark the checkpoints logged in the refresh history and prune the
-    local copies marked for deletion under ``local_root``."""
-    marked = retention(runs(spark, data_dir)).cache()
-    prune_checkpoints(local_root, marked)
-    return marked
-
-
 CHECKPOINT_RETENTION_SQL = f"""
 WITH {RUNS_CTE},
 ck AS (SELECT model_type, checkpoint, max(created_at) AS created_at FROM runs GROUP BY model_type, checkpoint)

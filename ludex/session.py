@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept under the shared checkpoint folder.
+
+    For frames that several steps of a job read. Unlike a cache it belongs to
+    this frame alone: a later job over the same files reads them anew.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
@@ -107,5 +117,5 @@ def is_local_uri(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["get_session", "checkpoint_root", "new_work_dir", "path_exists",
+__all__ = ["get_session", "checkpoint_root", "new_work_dir", "stored", "path_exists",
            "delete_path", "make_dirs", "local_path", "is_local_uri"]

@@ -1,6 +1,6 @@
-"""Hand-computed values on five games, three players and nine reviews.
+"""Hand-computed values on five games, three players and eight reviews.
 
-The tables are made up for the test; (103, 5) is reviewed twice so the
+The tables are made up for this test. Player 9 reviews game 13 twice, so the
 later review must win in the history.
 """
 
@@ -15,87 +15,65 @@ from ludex.operators import popularity as pop
 from ludex.operators import ratings as rt
 from ludex.operators.similarity import blocked_topk
 
-TAGS = {1: ["Action", "Adventure"], 2: ["RPG", "Strategy"], 3: ["Action", "Shooter"],
-        4: ["Puzzle", "Adventure"], 5: ["Strategy", "Simulation"]}
-REVIEWS = [(101, 1, True, 10.5, 8.0), (101, 2, False, 2.0, 3.0), (101, 3, True, 15.0, 9.0),
-           (102, 1, True, 8.0, 7.0), (102, 2, True, 20.0, 9.5), (102, 4, False, 1.5, 2.0),
-           (103, 5, True, 5.0, 6.0), (103, 3, False, 3.0, 4.0), (103, 5, True, 12.0, 8.5)]
+TAGS = {11: ["Chess", "Board"], 12: ["Racing"], 13: ["Board", "Card", "Chess"], 14: ["Racing", "Night"], 15: ["Card"]}
+# player, game, thumbs up, hours, explicit rating
+REVIEWS = [(7, 11, True, 42.0, 12.0), (7, 12, False, 6.0, 2.5), (7, 14, True, 1.0, 5.0), (8, 11, False, 0.5, 1.0),
+           (8, 13, True, 30.0, 10.0), (9, 13, True, 3.0, 4.5), (9, 13, False, 9.0, 7.5), (9, 12, True, 18.0, 6.0)]
 
 
 @pytest.fixture(scope="module")
 def reviews(spark):
-    base = dt.datetime(2024, 1, 1)
-    rows = [(i + 1, u, a, rec, h, r, base + dt.timedelta(hours=i))
-            for i, (u, a, rec, h, r) in enumerate(REVIEWS)]
-    return spark.createDataFrame(
-        rows, "review_id long, user_id long, app_id long, is_recommended boolean, hours double, "
-              "rating double, received_at timestamp")
+    start = dt.datetime(2025, 3, 1)
+    rows = [(n, *review, start + dt.timedelta(days=n)) for n, review in enumerate(REVIEWS)]
+    return spark.createDataFrame(rows, "review_id long, user_id long, app_id long, is_recommended boolean, "
+                                       "hours double, rating double, received_at timestamp")
 
 
 @pytest.fixture(scope="module")
 def tag_sets(spark):
-    return spark.createDataFrame([(k, v) for k, v in TAGS.items()], "app_id long, tags array<string>")
+    return spark.createDataFrame(list(TAGS.items()), "app_id long, tags array<string>")
 
 
-def test_rating_derived_only_when_absent(reviews):
-    derived = rt.with_rating(reviews.withColumn("rating", F.lit(None).cast("double")))
-    got = {(r["user_id"], r["app_id"]): r["rating"] for r in derived.collect()}
-    assert got[(101, 1)] == pytest.approx(1.575)
-    assert got[(101, 2)] == pytest.approx(0.1)
-    assert got[(102, 2)] == pytest.approx(3.0)
-    kept = {(r["user_id"], r["app_id"]): r["rating"] for r in rt.with_rating(reviews).collect()}
-    assert kept[(101, 1)] == 8.0
+def test_explicit_ratings_win_over_derived_ones(reviews):
+    unrated = reviews.withColumn("rating", F.lit(None).cast("double"))
+    derived = {(r.user_id, r.app_id): r.rating for r in rt.with_rating(unrated).collect()}
+    assert [derived[7, 11], derived[7, 12], derived[8, 13]] == pytest.approx([4.2 * 1.5, 0.6 * 0.5, 3 * 1.5])
+    assert rt.with_rating(reviews).filter("user_id = 7 and app_id = 11").first().rating == 12.0
 
 
-def test_item_stats_and_popularity(reviews):
-    stats = rt.item_stats(rt.rated_reviews(reviews))
-    row = stats.filter("app_id = 1").first()
-    assert (row["rating_count"], row["rating_sum"], row["rating_avg"]) == (2, 15.0, 7.5)
-    log = pop.log_popularity(stats).filter("app_id = 1").first()
-    assert log["score"] == pytest.approx(7.5 * math.log(3), abs=1e-6)
-    wilson = pop.wilson_popularity(stats).filter("app_id = 1").first()
-    assert wilson["score"] == pytest.approx(0.197863, abs=1e-6)
+def test_popularity_of_one_game(reviews):
+    stats = rt.item_stats(rt.rated_reviews(reviews)).filter("app_id = 11")
+    assert stats.select("rating_count", "rating_sum", "rating_avg").first() == (2, 13.0, 6.5)
+    assert pop.log_popularity(stats).first().score == pytest.approx(6.5 * math.log(3), abs=1e-6)
+    p, n, z = 0.65, 2, 1.96
+    bound = (p + z * z / (2 * n) - z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    assert pop.wilson_popularity(stats).first().score == pytest.approx(bound, abs=1e-6)
 
 
-def test_history_keeps_latest_review(reviews):
-    hist = rt.user_history(rt.rated_reviews(reviews))
-    row = hist.filter("user_id = 103 AND app_id = 5").first()
-    assert row["rating"] == 8.5 and row["reviews"] == 2
+def test_later_review_replaces_the_earlier(reviews):
+    row = rt.user_history(rt.rated_reviews(reviews)).filter("user_id = 9 and app_id = 13").first()
+    assert (row.rating, row.reviews) == (7.5, 2)
 
 
-def test_relevant_items(reviews):
-    rel = ev.relevant_items(reviews.filter("user_id = 101"))
-    assert sorted(r["app_id"] for r in rel.collect()) == [1, 3]
-    assert rel.first()["user_mean"] == pytest.approx(20.0 / 3)
+def test_relevant_games_lie_above_the_players_mean(reviews):
+    rows = ev.relevant_items(reviews.filter("user_id = 7")).collect()
+    assert [(r.app_id, r.user_mean) for r in rows] == [(11, 6.5)]
 
 
-def test_list_metrics(spark, reviews, tag_sets):
-    lists = spark.createDataFrame([("m", 101, 1, 3), ("m", 101, 2, 4), ("m", 101, 3, 1)],
+def test_metrics_of_one_list(spark, reviews, tag_sets):
+    lists = spark.createDataFrame([("m", 7, 1, 14), ("m", 7, 2, 11), ("m", 7, 3, 13)],
                                   "model string, user_id long, rank int, app_id long")
-    users = spark.createDataFrame([(101,)], "user_id long")
-    m = ev.list_metrics(lists, reviews, tag_sets, users, 10).first()
-    assert m["precision"] == pytest.approx(2 / 3)
-    assert m["recall"] == pytest.approx(1.0)
-    assert m["ndcg"] == pytest.approx(13 / 15.547438, abs=1e-6)
-    assert m["diversity"] == pytest.approx(0.777778, abs=1e-6)
-    assert m["pairs"] == 3
+    row = ev.list_metrics(lists, reviews, tag_sets, spark.createDataFrame([(7,)], "user_id long"), 10).first()
+    assert (row.precision, row.recall, row.pairs) == (pytest.approx(1 / 3), 1.0, 3)
+    assert row.ndcg == pytest.approx((5 + 12 / math.log2(3)) / (12 + 5 / math.log2(3) + 2.5 / 2))
+    assert row.diversity == pytest.approx((1 + 1 + 1 / 3) / 3)
 
 
-def test_sparsity(reviews):
-    agg = reviews.agg(F.countDistinct("user_id").alias("u"), F.countDistinct("app_id").alias("g"),
-                      F.count(F.lit(1)).alias("n")).first()
-    assert 1 - agg["n"] / (agg["u"] * agg["g"]) == pytest.approx(0.4)
-
-
-def test_tag_jaccard_neighbours(spark, tag_sets):
+def test_tag_neighbours_of_one_game(spark, tag_sets):
     entries = tag_sets.select("app_id", F.explode("tags").alias("tag"), F.lit(1.0).alias("value"))
-    top = blocked_topk(entries, tag_sets.select("app_id"), k=4, measure="jaccard",
-                       id_col="app_id", feature_col="tag", value_col="value")
-    got = {r["other_id"]: r["similarity"] for r in top.filter("app_id = 1").collect()}
-    assert got[3] == pytest.approx(1 / 3) and got[4] == pytest.approx(1 / 3)
-    assert got[2] == 0.0 and got[5] == 0.0
-    ranks = [r["other_id"] for r in top.filter("app_id = 1").orderBy("rank").collect()]
-    assert ranks == [3, 4, 2, 5]
+    top = blocked_topk(entries, tag_sets.select("app_id"), k=4, measure="jaccard", id_col="app_id", feature_col="tag",
+                       value_col="value").filter("app_id = 11").orderBy("rank").collect()
+    assert [(r.other_id, r.similarity) for r in top] == [(13, pytest.approx(2 / 3)), (12, 0.0), (14, 0.0), (15, 0.0)]
 
 
 def test_tag_rule_edge_cases(spark):
@@ -104,7 +82,7 @@ def test_tag_rule_edge_cases(spark):
     from ludex.functions.tags import normalize_tags
     raw = [None, "", "   ", "\t\n", "Action", "  Indie ", '{"genre": "RPG"}', "12", '"solo"',
            "true", "null", "[]", '["A", " b ", "A"]', '  ["x", 2, 1.5, true]  ', "[broken",
-           "NaN", '[["a"], {"b": 1}]']
+           "2 Player", "true story", '{"a":1} x', '["a"] ]', "\u00a0", "NaN", '[["a"], {"b": 1}]']
 
     def rule(t):
         if t is None or t.strip() == "":
