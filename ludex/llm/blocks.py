@@ -21,7 +21,7 @@ from ludex.llm.text import distinct, row_function
 from ludex.session import checkpoint_root
 
 #: Bytes of text in a block, and hashes that a part counts.
-BLOCK_BYTES, PART_KEYS = 24 << 20, 2_000_000
+BLOCK_BYTES, PART_KEYS = 16 << 20, 1_000_000
 ASKED = "array<struct<part: int, keys: binary, counts: binary>>"
 ANSWERED = "struct<first: bigint, second: bigint, replies: array<struct<block: bigint, counts: binary, size: bigint>>>"
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.session import checkpoint_root
+
 #: Slices of a leaf's seeded order; only the slice at the cut is ranked.
 SLICES = 4096
 
@@ -94,8 +96,11 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "
         count_words("text").alias("n_tokens"), place.alias("_place"),
         F.pmod(F.shiftrightunsigned(place, 20), F.lit(SLICES)).alias("_slice")).filter("n_tokens > 0")
 
-    # Token sums by slice give the whole plan: who fits, and in which slice a leaf is cut.
-    slices = counted.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("_sum"))
+    # The plan needs no texts: they are read once to count words, and once for the mix.
+    checkpoint_root(docs.sparkSession)
+    sizes = counted.drop("doc").checkpoint()
+    # Token sums by slice tell who fits, and in which slice a leaf is cut.
+    slices = sizes.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("_sum"))
     leaves = slices.groupBy(*keys).agg(F.sum("_sum").alias("tokens"))
     plan = (leaf_budgets(leaves, keys, weights, budget, max_epochs)
             .withColumn("_epochs", F.floor(F.col("share") / F.col("tokens") + F.lit(1e-9)))
@@ -108,7 +113,7 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "
                     (F.col("_before") + F.col("_sum") <= F.col("_rest")).alias("_whole")))
 
     # Only rows of the slice at the cut are ranked, by id and token count alone.
-    small = counted.select(*keys, "_slice", "_place", "doc_id", "n_tokens").join(
+    small = sizes.join(
         cuts.filter("not _whole and _room > 0"), [*keys, "_slice"])
     order = Window.partitionBy(*keys, "_slice").orderBy("_place", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -76,24 +76,28 @@ class Passages:
     """
 
     def __init__(self, text: bytes, length: int):
-        data, self.length, first = np.frombuffer(text, np.uint8), length, length // 2
-        self.sums = prefix_hashes(data)
-        prints = (self.sums[first:] - self.sums[:-first]) * base_powers(len(self.sums))[1][:len(data) - first + 1]
+        data, self.text, self.length, first = np.frombuffer(text, np.uint8), text, length, length // 2
+        sums = prefix_hashes(data)
+        prints = (sums[first:] - sums[:-first]) * base_powers(len(sums))[1][:len(data) - first + 1]
         prints = (prints ^ (prints >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) & ~_ONE
         width = length - first + 1
         least = sliding(prints, width, np.minimum)
         self.starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         self.ends = np.append(self.starts[1:], len(least))
         self.places = least[self.starts]
-        self.wholes = span_hashes(self.sums, self.starts, self.ends - 1 + length) | _ONE
+        self.wholes = span_hashes(sums, self.starts, self.ends - 1 + length) | _ONE
         # A place may stand twice in one passage, as in text that repeats at once.
         edge = np.zeros(width - 1, np.uint64)
         self.kept = prints[prints == sliding(np.concatenate([edge, least, edge]), width, np.maximum)]
 
     def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and fingerprints of all strings in the chosen passages."""
+        """Starts and fingerprints of all strings in the chosen passages. The
+        running sums are made again here: few texts need them, and keeping
+        those of a whole block would take eight times its size."""
         starts = np.flatnonzero(np.repeat(chosen, self.ends - self.starts))
-        return starts, span_hashes(self.sums, starts, starts + self.length)
+        if not len(starts):
+            return starts, np.zeros(0, np.uint64)
+        return starts, span_hashes(prefix_hashes(np.frombuffer(self.text, np.uint8)), starts, starts + self.length)
 
 
 def passages_of(sizes: list[int], texts: bytes, length: int) -> list[Passages | None]:
