@@ -21,7 +21,10 @@ from ludex.llm.text import distinct, row_function
 from ludex.session import checkpoint_root
 
 #: Bytes of text in a block, and hashes that a part counts.
-BLOCK_BYTES, PART_KEYS = 16 << 20, 1_000_000
+BLOCK_BYTES, PART_KEYS = 8 << 20, 1_000_000
+#: Partitions for blocks, by the usual number: a task passes all its blocks to
+#: Python at once, so it should rarely have more than one.
+SPREAD = 4
 ASKED = "array<struct<part: int, keys: binary, counts: binary>>"
 ANSWERED = "struct<first: bigint, second: bigint, replies: array<struct<block: bigint, counts: binary, size: bigint>>>"
 
@@ -58,7 +61,7 @@ def pack(docs: DataFrame, chosen: Column | None = None) -> DataFrame:
     flag = F.lit(True) if chosen is None else F.coalesce(chosen, F.lit(False))
     packed = docs.select("doc_id", flag.alias("chosen"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     return (packed.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
-            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").checkpoint())
+            .repartition(SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions")), "block").checkpoint())
 
 
 def unpack(sizes: list[int], texts: bytes) -> list[bytes]:
