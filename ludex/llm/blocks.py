@@ -21,11 +21,11 @@ from ludex.llm.text import distinct, row_function
 from ludex.session import checkpoint_root
 
 #: Bytes of text in a block, and hashes that a part counts.
-BLOCK_BYTES, PART_KEYS = 8 << 20, 1_000_000
+BLOCK_BYTES, PART_KEYS = 24 << 20, 1_000_000
 #: Partitions for blocks, by the usual number: a task passes all its blocks to
 #: Python at once, so it should rarely have more than one.
 SPREAD = 4
-ASKED = "array<struct<part: int, keys: binary, counts: binary>>"
+ASKED = "array<struct<part: int, keys: binary, counts: binary, size: bigint>>"
 ANSWERED = "struct<first: bigint, second: bigint, replies: array<struct<block: bigint, counts: binary, size: bigint>>>"
 
 
@@ -78,31 +78,47 @@ def parts_for(blocks: DataFrame, bytes_per_key: int) -> int:
     return 1 + size // (bytes_per_key * PART_KEYS)
 
 
-def question(keys: np.ndarray, counted: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes]]:
-    """The distinct ``keys`` by part, with how often each is in ``counted``."""
+def squeeze(values: np.ndarray) -> bytes:
+    """64-bit numbers as compressed bytes, the bytes of like weight together:
+    small numbers leave long runs of zeros."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, size: int) -> np.ndarray:
+    planes = pa.decompress(data, decompressed_size=8 * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, size).T).view(np.uint64).ravel()
+
+
+def question(keys: np.ndarray, counted: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes, int]]:
+    """The distinct ``keys`` by part, as their differences, with how often each is in ``counted``."""
     keys, counted = distinct(keys), np.sort(counted)
-    totals = (np.searchsorted(counted, keys, "right") - np.searchsorted(counted, keys)).astype(np.uint32)
+    totals = (np.searchsorted(counted, keys, "right") - np.searchsorted(counted, keys)).astype(np.uint64)
     starts = np.array([2**64 * part // parts for part in range(1, parts)], np.uint64)
     bounds = [0, *np.searchsorted(keys, starts).tolist(), len(keys)]
-    return [(part, keys[a:b].tobytes(), totals[a:b].tobytes())
+    return [(part, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), squeeze(totals[a:b]), b - a)
             for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
 
+def read_question(asked: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys that a block asks about, and its own counts of them."""
+    keys = np.cumsum(unsqueeze(asked["keys"], asked["size"]), dtype=np.uint64)
+    return keys, unsqueeze(asked["counts"], asked["size"]).astype(np.int64)
+
+
 def reply(block: int, totals: np.ndarray) -> tuple[int, bytes, int]:
-    return block, pa.compress(totals.astype(np.int64).tobytes(), codec="zstd", asbytes=True), len(totals)
+    return block, squeeze(totals.astype(np.uint64)), len(totals)
 
 
 def read_replies(replies: list[dict] | None) -> np.ndarray:
     """Corpus totals for the sorted distinct keys that a block asked about."""
     ordered = sorted(replies or [], key=lambda r: r["part"])
-    return np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(pa.decompress(
-        r["counts"], decompressed_size=8 * r["size"], codec="zstd", asbytes=True), np.int64) for r in ordered])
+    return np.concatenate([np.zeros(0, np.int64)] + [unsqueeze(r["counts"], r["size"]).astype(np.int64) for r in ordered])
 
 
 def answers(asked: DataFrame, answer: Callable[[list[dict]], dict]) -> DataFrame:
-    """Run ``answer`` on the questions (block, part, keys, counts) of each part."""
+    """Run ``answer`` on the questions (block, part, keys, counts, size) of each part."""
     call = row_function(answer, ANSWERED)
-    return (asked.groupBy("part").agg(F.collect_list(F.struct("block", "keys", "counts")).alias("asked"))
+    return (asked.groupBy("part").agg(F.collect_list(F.struct("block", "keys", "counts", "size")).alias("asked"))
             .select("part", call("asked").alias("answer")).select("part", "answer.*").checkpoint())
 
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.blocks import (ASKED, answers, by_block, pack, parts_for, question, read_replies, reply,
+from ludex.llm.blocks import (ASKED, answers, by_block, pack, parts_for, question, read_question, read_replies, reply,
                               unpack)
 from ludex.llm.text import distinct, row_function, scramble, word_hashes
 
@@ -49,12 +49,12 @@ def ask(parts: int):
 def answer(asked: list[dict]) -> dict:
     """Totals over all blocks; first and second are the distinct training
     words among them and the training tokens."""
-    keys = [np.frombuffer(row["keys"], np.uint64) for row in asked]
-    every = distinct(np.concatenate(keys))
+    read = [read_question(row) for row in asked]
+    every = distinct(np.concatenate([keys for keys, _ in read]))
     totals = np.zeros(len(every), np.int64)
-    places = [np.searchsorted(every, own) for own in keys]
-    for row, place in zip(asked, places):
-        totals[place] += np.frombuffer(row["counts"], np.uint32)
+    places = [np.searchsorted(every, keys) for keys, _ in read]
+    for place, (_, counts) in zip(places, read):
+        totals[place] += counts
     single = totals[every % np.uint64(2) == 0]
     return {"first": int((single > 0).sum()), "second": int(single.sum()),
             "replies": [reply(row["block"], totals[place]) for row, place in zip(asked, places)]}

@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.blocks import (ASKED, answers, by_block, pack, parts_for, question, read_replies, reply,
+from ludex.llm.blocks import (ASKED, answers, by_block, pack, parts_for, question, read_question, read_replies, reply,
                               unpack)
-from ludex.llm.text import base_powers, distinct, prefix_hashes, row_function, span_hashes
+from ludex.llm.text import base_powers, distinct, prefix_hashes, row_function, scramble, span_hashes
 
 _ONE = np.uint64(1)
 
@@ -33,7 +33,6 @@ class Levels:
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Enter a sorted array, merging levels that it has caught up with."""
-        counts = counts.astype(np.int64)
         while self.arrays and len(self.arrays[-1][0]) < 2 * len(keys):
             more, others = self.arrays.pop()
             merged = distinct(np.concatenate([keys, more]))
@@ -54,10 +53,11 @@ class Levels:
 
 def answer(asked: list[dict]) -> dict:
     """Enter all batches of a part, then scan each against the levels."""
-    levels, keys = Levels(), [np.frombuffer(row["keys"], np.uint64) for row in asked]
-    for row, own in zip(asked, keys):
-        levels.add(own, np.frombuffer(row["counts"], np.uint32))
-    return {"first": 0, "second": 0, "replies": [reply(row["block"], levels.scan(own)) for row, own in zip(asked, keys)]}
+    levels, batches = Levels(), [read_question(row) for row in asked]
+    for keys, counts in batches:
+        levels.add(keys, counts)
+    return {"first": 0, "second": 0,
+            "replies": [reply(row["block"], levels.scan(keys)) for row, (keys, _) in zip(asked, batches)]}
 
 
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -79,16 +79,17 @@ class Passages:
         data, self.text, self.length, first = np.frombuffer(text, np.uint8), text, length, length // 2
         sums = prefix_hashes(data)
         prints = (sums[first:] - sums[:-first]) * base_powers(len(sums))[1][:len(data) - first + 1]
-        prints = (prints ^ (prints >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) & ~_ONE
+        prints = (prints ^ (prints >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
         width = length - first + 1
         least = sliding(prints, width, np.minimum)
         self.starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         self.ends = np.append(self.starts[1:], len(least))
-        self.places = least[self.starts]
+        # Minima crowd at small values; scrambled, they spread over all parts.
+        self.places = scramble(least[self.starts]) & ~_ONE
         self.wholes = span_hashes(sums, self.starts, self.ends - 1 + length) | _ONE
         # A place may stand twice in one passage, as in text that repeats at once.
         edge = np.zeros(width - 1, np.uint64)
-        self.kept = prints[prints == sliding(np.concatenate([edge, least, edge]), width, np.maximum)]
+        self.kept = scramble(prints[prints == sliding(np.concatenate([edge, least, edge]), width, np.maximum)]) & ~_ONE
 
     def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and fingerprints of all strings in the chosen passages. The
