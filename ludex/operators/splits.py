@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.hashing import DEFAULT_SEED, seeded_md5
-from ludex.session import stored
+from ludex.session import store_once
 
 HASH_PREFIX = 4
 
@@ -42,7 +42,7 @@ def smallest_by_hash(keys: DataFrame, key: str, k: int, seed: int = DEFAULT_SEED
 def fraction_of_distinct(keys: DataFrame, key: str, fraction: float,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """floor(fraction x U) of the U distinct keys, smallest seeded MD5 first."""
-    distinct = keys.select(key).distinct().transform(stored)
+    distinct = keys.select(key).distinct().transform(store_once)
     k = int(fraction * distinct.count())
     return smallest_by_hash(distinct, key, k, seed)
 

@@ -14,7 +14,7 @@ from ludex.operators import tfidf
 from ludex.operators.ranking import order_desc_then_id, top_n_per_key
 from ludex.operators.similarity import blocked_topk
 from ludex.plans.catalog import CAP_ITEMS_SQL, ENRICHED_CTE, enriched_catalogue
-from ludex.session import new_work_dir, stored
+from ludex.session import new_work_dir, store_once
 from ludex.sources import sinks, tables
 
 MAX_ITEMS = 15000
@@ -46,12 +46,12 @@ def documents(spark: SparkSession, data_dir: str, capped: bool = True,
 
 def text_corpus(spark: SparkSession, data_dir: str, capped: bool = True,
                 max_items: int = MAX_ITEMS, max_features: int = MAX_FEATURES) -> TextCorpus:
-    docs = documents(spark, data_dir, capped, max_items).transform(stored)
+    docs = documents(spark, data_dir, capped, max_items).transform(store_once)
     n_items = docs.count()
     stops = tfidf.stop_word_list(tables.stop_words(spark, data_dir))
     tokens = tfidf.tokenize(docs, stops)
     # the term counts feed both the vocabulary and the weights
-    tf = tfidf.term_counts(tokens).transform(stored)
+    tf = tfidf.term_counts(tokens).transform(store_once)
     vocab = tfidf.vocabulary(tf, n_items, max_features)
     weights = tfidf.weights(tf, vocab)
     return TextCorpus(docs.select("app_id"), n_items, tokens, tf, vocab, weights)
@@ -132,7 +132,7 @@ def tag_jaccard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each tagged game's k nearest tagged games by Jaccard index."""
     enriched = enriched_catalogue(spark, data_dir)
     tagged = (enriched.select("app_id", tag_set("tags").alias("tags"))
-              .filter(F.size("tags") > 0)).transform(stored)
+              .filter(F.size("tags") > 0)).transform(store_once)
     entries = tagged.select("app_id", F.explode("tags").alias("tag"),
                             F.lit(1.0).alias("value"))
     return blocked_topk(entries, tagged.select("app_id"), k=k, measure="jaccard",
@@ -146,7 +146,7 @@ def dense_cosine_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     usable = (vec.filter(e.isNotNull())
               .filter(~F.exists(e, lambda x: x.isNull() | F.isnan(x)))
               .filter(F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x * x) > 0)
-              .withColumn("dim", F.size(e))).transform(stored)
+              .withColumn("dim", F.size(e))).transform(store_once)
     entries = usable.select("vec_id", F.posexplode(e).alias("pos", "value"))
     return blocked_topk(entries, usable.select("vec_id", "dim"), k=k, measure="cosine",
                         group_cols=["dim"], id_col="vec_id", feature_col="pos",
@@ -271,16 +271,16 @@ def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed
     an item whose old list holds a changed item is recomputed.
     """
     from ludex.operators.similarity import query_topk
-    changed_docs = changed_docs.transform(stored)
+    changed_docs = changed_docs.transform(store_once)
     changed_ids = changed_docs.select("app_id")
     tokens = tfidf.tokenize(changed_docs, stop_words)
     new_w = sinks.write_parquet(
         tfidf.weights(tfidf.term_counts(tokens), model["vocabulary"]), f"{out_dir}/changed_weights")
     weights = (model["weights"].join(changed_ids, "app_id", "left_anti").unionByName(new_w)
                .select(F.col("app_id").alias("id"), F.col("term").alias("feature"),
-                       F.col("weight").alias("value"))).transform(stored)
+                       F.col("weight").alias("value"))).transform(store_once)
     items = (model["items"].select("app_id").unionByName(changed_ids).distinct()
-             .select(F.col("app_id").alias("id"))).transform(stored)
+             .select(F.col("app_id").alias("id"))).transform(store_once)
     q_entries = weights.join(changed_ids.select(F.col("app_id").alias("id")), "id", "left_semi")
     q_ids = changed_ids.select(F.col("app_id").alias("id"))
     n_items = items.count()
@@ -292,7 +292,7 @@ def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed
     changed_set = changed_ids.select(F.col("app_id").alias("other_id"))
     touched = (old.join(changed_set, "other_id", "left_semi").select("app_id").distinct()
                .join(changed_ids, "app_id", "left_anti"))
-    touched_ids = touched.select(F.col("app_id").alias("id")).transform(stored)
+    touched_ids = touched.select(F.col("app_id").alias("id")).transform(store_once)
     recomputed = query_topk(weights.join(touched_ids, "id", "left_semi"), touched_ids,
                             weights, items, k=k, n_items=n_items)
     keep = (old.join(changed_ids, "app_id", "left_anti").join(touched, "app_id", "left_anti")

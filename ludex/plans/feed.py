@@ -13,7 +13,7 @@ from ludex.operators import feed as fd
 from ludex.operators.refresh import refresh_schedule
 from ludex.plans.common_sql import RATED_CTE as RATED_CTE_FEED
 from ludex.plans.popularity import load_rated
-from ludex.session import new_work_dir, stored
+from ludex.session import new_work_dir, store_once
 from ludex.sources import sinks, tables
 
 PENDING_CUTOFF = "2026-12-01 00:00:00"
@@ -41,7 +41,7 @@ def checked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Accepted review records; rejects and unparseable bodies go to a
     quarantine table with a reason."""
-    checked = checked_reviews(spark, data_dir).transform(stored)
+    checked = checked_reviews(spark, data_dir).transform(store_once)
     quarantine_dir = quarantine_dir or new_work_dir(spark, "quarantine")
     sinks.write_parquet(fd.quarantine(posts(spark, data_dir), checked), quarantine_dir)
     return (checked.filter(F.col("reason").isNull())
@@ -181,7 +181,7 @@ def refresh_due(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One metrics row per refresh: what it applied and the totals after."""
     firings, assignment = refresh_schedule(post_counts(spark, data_dir))
-    firings = firings.transform(stored)
+    firings = firings.transform(store_once)
     # one row per refresh: numbering the refreshes in arrival order
     fire_seq = firings.select("post_id", "received_at").withColumn(
         "update_id", F.row_number().over(Window.orderBy("received_at", "post_id")).cast("long"))

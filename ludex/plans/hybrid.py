@@ -16,7 +16,7 @@ from ludex.plans.catalog import ENRICHED_CTE as ENRICHED_CTE_REF
 from ludex.plans.common_sql import RATED_CTE
 from ludex.plans.popularity import POPULAR_WILSON_SQL, load_rated
 from ludex.plans.splits import SPLIT_TEST_SQL, test_users
-from ludex.session import new_work_dir, stored
+from ludex.session import new_work_dir, store_once
 from ludex.sources import tables
 
 BLEND_WEIGHT = 0.7
@@ -57,10 +57,10 @@ def standin_candidates(rated: DataFrame, history: DataFrame, neighbours: DataFra
 
 
 def blend_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    rated = load_rated(spark, data_dir).transform(stored)
+    rated = load_rated(spark, data_dir).transform(store_once)
     # the history feeds the model candidates, the content scores and the
     # seen-game filter
-    history = rt.user_history(rated).transform(stored)
+    history = rt.user_history(rated).transform(store_once)
     return standin_candidates(rated, history, content_neighbours(spark, data_dir))
 
 
@@ -80,7 +80,7 @@ def hybrid_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content-only top-N for the users the model never saw (test users)."""
-    rated = load_rated(spark, data_dir).transform(stored)
+    rated = load_rated(spark, data_dir).transform(store_once)
     users = test_users(rated)
     history = rt.user_history(rated).join(users, "user_id", "left_semi")
     scores = hy.content_scores(history, content_neighbours(spark, data_dir), FALLBACK_RANK)

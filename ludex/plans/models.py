@@ -19,7 +19,7 @@ from ludex.plans.hybrid import TOP_N, content_neighbours
 from ludex.plans.popularity import load_rated
 from ludex.plans.splits import (SPLIT_HOLDOUT_PER_USER_SQL, SPLIT_SEED, TEST_FRACTION,
                                 holdout_split, user_split)
-from ludex.session import new_work_dir, stored
+from ludex.session import new_work_dir, store_once
 from ludex.sources import tables
 
 MODEL_PARAMS = cf.AlsParams(rank=20, reg=0.1, alpha=1.0, max_iter=10, seed=42)
@@ -28,7 +28,7 @@ GRID_PARALLELISM = 3
 
 
 def holdout_frames(spark: SparkSession, data_dir: str):
-    split = holdout_split(spark, data_dir).transform(stored)
+    split = holdout_split(spark, data_dir).transform(store_once)
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     return train, test
@@ -79,7 +79,7 @@ def als_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of every grid setting on the seeded 80/20 row split;
     fits run concurrently (each fit is itself a distributed job)."""
     rated = sp.random_split(load_rated(spark, data_dir), "review_id", TEST_FRACTION, SPLIT_SEED)
-    rated = rated.transform(stored)
+    rated = rated.transform(store_once)
     train = rated.filter(F.col("split") == "train")
     valid = rated.filter(F.col("split") == "validation").select("user_id", "app_id", "rating")
     settings = list(product(GRID["rank"], GRID["reg"], GRID["alpha"]))
@@ -157,7 +157,7 @@ def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """New factors for users with feed ratings, item factors held fixed."""
     from ludex.plans.feed import appended_ratings
     model, _ = user_split_model(spark, data_dir)
-    ratings = appended_ratings(spark, data_dir).transform(stored)
+    ratings = appended_ratings(spark, data_dir).transform(store_once)
     changed = ratings.filter(F.col("origin") == "feed").select("user_id").distinct()
     rows = ratings.join(changed, "user_id", "left_semi")
     items = model.itemFactors
@@ -175,7 +175,7 @@ def als_refit(spark: SparkSession, data_dir: str, models_root: str | None = None
     """Refit the model kind on history + feed ratings (2 iterations), save it
     as a new versioned checkpoint and report the refresh metrics."""
     from ludex.plans.feed import appended_ratings
-    ratings = appended_ratings(spark, data_dir).transform(stored)
+    ratings = appended_ratings(spark, data_dir).transform(store_once)
     new = ratings.filter(F.col("origin") == "feed")
     params = cf.AlsParams(rank=MODEL_PARAMS.rank, reg=MODEL_PARAMS.reg,
                           alpha=MODEL_PARAMS.alpha, max_iter=2, seed=MODEL_PARAMS.seed)

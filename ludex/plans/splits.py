@@ -9,7 +9,7 @@ from ludex.operators import splits as sp
 from ludex.plans.catalog import enriched_catalogue
 from ludex.plans.common_sql import RATED_CTE
 from ludex.plans.popularity import load_rated
-from ludex.session import new_work_dir, stored
+from ludex.session import new_work_dir, store_once
 from ludex.sources import sinks, tables
 
 TEST_FRACTION = 0.2
@@ -162,10 +162,10 @@ def small_dataset(spark: SparkSession, data_dir: str, out_dir: str,
     games' metadata, written as four tables. Returns the chosen reviews."""
     games = tables.read_table(spark, data_dir, "games")
     chosen_games = sp.smallest_by_hash(games.select("app_id").distinct(), "app_id",
-                                       n_games, SPLIT_SEED).transform(stored)
+                                       n_games, SPLIT_SEED).transform(store_once)
     players = tables.read_table(spark, data_dir, "players")
     chosen_players = sp.smallest_by_hash(players.select("user_id").distinct(), "user_id",
-                                         n_players, SPLIT_SEED).transform(stored)
+                                         n_players, SPLIT_SEED).transform(store_once)
     reviews = tables.reviews(spark, data_dir)
     consistent = (reviews.join(chosen_games, "app_id", "left_semi")
                   .join(chosen_players, "user_id", "left_semi"))

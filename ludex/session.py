@@ -61,7 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def stored(df: DataFrame) -> DataFrame:
+def store_once(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept under the shared checkpoint folder.
 
     For frames that several steps of a job read. Unlike a cache it belongs to
@@ -117,5 +117,5 @@ def is_local_uri(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["get_session", "checkpoint_root", "new_work_dir", "stored", "path_exists",
+__all__ = ["get_session", "checkpoint_root", "new_work_dir", "store_once", "path_exists",
            "delete_path", "make_dirs", "local_path", "is_local_uri"]
