@@ -60,8 +60,22 @@ def pack(docs: DataFrame, chosen: Column | None = None) -> DataFrame:
 
     flag = F.lit(True) if chosen is None else F.coalesce(chosen, F.lit(False))
     packed = docs.select("doc_id", flag.alias("chosen"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return (packed.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
-            .repartition(SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions")), "block").checkpoint())
+    return checkpoint_in_place(
+        packed.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+        .repartition(SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions")), "block"))
+
+
+def checkpoint_in_place(frame: DataFrame) -> DataFrame:
+    """Checkpoint a repartitioned frame so that joins on its key leave it where
+    it is. An adaptive plan does not tell the checkpoint how its rows are
+    partitioned, and every later join would shuffle them again."""
+    conf = frame.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return frame.checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def unpack(sizes: list[int], texts: bytes) -> list[bytes]:
