@@ -125,6 +125,23 @@ def quarantine(posts: DataFrame, checked: DataFrame) -> DataFrame:
     return bad_bodies.unionByName(bad_records)
 
 
+def quarantine_counts(posts: DataFrame) -> DataFrame:
+    """How many bodies and records are unusable, by UTC day of arrival, kind
+    and reason; each counts once, under the first reason that applies."""
+    body = _kind_of(whole_json(F.col("body")))
+    bodies = posts.select("received_at", F.lit("body").alias("kind"), (
+        F.when(body.isNull(), "unparseable")
+        .when(~body.startswith("OBJECT") | (body == "OBJECT<>"), "invalid_format")).alias("reason"))
+    rec, kind = F.col("rec"), F.col("kind")
+    bad_records = records(posts).select("received_at", "kind", (
+        F.when(~F.coalesce(_kind_of(rec).startswith("OBJECT"), F.lit(False)), "not_object")
+        .when(kind.isin("recommendations", "users") & valid_id(rec, "user_id").isNull(), "bad_user_id")
+        .when((kind != "users") & valid_id(rec, "app_id").isNull(), "bad_app_id")).alias("reason"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    return (bodies.unionByName(bad_records).filter("reason is not null")
+            .groupBy(day.alias("day"), "kind", "reason").agg(F.count("*").alias("quarantined")))
+
+
 def arrival_key(order: int) -> Column:
     """Version order: base rows (0) before feed records (1), feed records by
     post arrival (received_at, post_id) then array position."""

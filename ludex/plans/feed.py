@@ -49,6 +49,12 @@ def validate_records(spark: SparkSession, data_dir: str, quarantine_dir: str | N
                     "rating", "event_time"))
 
 
+def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable feed bodies and records by day of arrival, kind and reason,
+    so that a faulty sender shows up on the day it starts."""
+    return fd.quarantine_counts(posts(spark, data_dir))
+
+
 def accepted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return (checked_reviews(spark, data_dir).filter(F.col("reason").isNull())
             .select("post_id", "received_at", F.col("pos").cast("int").alias("pos"),
