@@ -82,7 +82,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model that has not seen a
     quarter of them."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(fold(4) != 2))
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(fold(4) != 2),
+                                  thresholds=False)
     return docs.select("doc_id", (fold(4) == 2).alias("held_out"), toxicity.toxicity_score(model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -10,6 +10,7 @@ threshold above which a document is rejected.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,10 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.text import PUNCTUATION, prefix_hashes, span_hashes, text_function, word_spans
+from ludex.session import store_once
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 6, (1, 2, 3)
 #: Lengths in bytes of the word beginnings that have rows of their own.
 STEMS = (4, 6)
+#: Steps per unit of log-odds in which scores are counted for the thresholds.
+BINS = 20
 
 
 def word_rows(text: bytes) -> np.ndarray:
@@ -59,12 +63,12 @@ class ToxicityModel:
         places = every.argmax(axis=0)
         return np.maximum(0, every[places, np.arange(every.shape[1])] + self.bias), places, vectors
 
-    def score(self, text: bytes) -> float:
-        return self.score_rows(word_rows(text))
+    def log_odds(self, text: bytes) -> float:
+        largest = self.respond(word_rows(text))[0]
+        return float(np.clip(largest @ self.output[:-1] + self.output[-1], -30, 30))
 
-    def score_rows(self, rows: np.ndarray) -> float:
-        largest = self.respond(rows)[0]
-        return float(1 / (1 + np.exp(-np.clip(largest @ self.output[:-1] + self.output[-1], -30, 30))))
+    def score(self, text: bytes) -> float:
+        return 1 / (1 + math.exp(-self.log_odds(text)))
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.05,
@@ -123,55 +127,85 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: fl
     return model
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the highest F1, halfway between neighbouring scores."""
-    order = np.argsort(-scores)
-    hits, ranked = np.cumsum(labels[order]), scores[order]
-    quality = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    quality[:-1][ranked[:-1] == ranked[1:]] = 0
-    cut = int(quality.argmax())
-    return float((ranked[cut] + (ranked[cut + 1] if cut + 1 < len(ranked) else 0)) / 2)
+def best_threshold(bins: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The log-odds with the highest F1, halfway between neighbouring bins.
+
+    ``toxic`` and ``clean`` are how many documents score in each of ``bins``.
+    """
+    order = np.argsort(-bins)
+    bins, hits = bins[order], np.cumsum(toxic[order])
+    cut = int((2 * hits / (np.cumsum((toxic + clean)[order]) + toxic.sum())).argmax())
+    below = bins[cut + 1] + 1 if cut + 1 < len(bins) else bins[cut]
+    return float(bins[cut] + below) / 2 / BINS
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, least_per_language: int = 20) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, least_per_language: int = 20,
+                 thresholds: bool = True) -> ToxicityModel:
     """Train on labelled documents and calibrate a threshold for each language.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic (0 or 1).
-    At most ``max_rows`` labelled documents are used, chosen by a hash of
-    their id, toxic ones up to a third of them. A fifth is held out of the
-    training to set the thresholds; a language with fewer than
-    ``least_per_language`` toxic documents among them takes the common one.
-    Null labels are skipped. Without labels of both kinds, nothing can be
-    learned and every text gets the same low score.
+    At most ``max_rows`` labelled documents train the network, chosen by a
+    hash of their id, toxic ones up to a third of them; the scores are then
+    corrected for the share of toxic ones among all labels. All other labelled
+    documents, a fifth at least, set the thresholds; a language with fewer
+    than ``least_per_language`` toxic documents among them takes the common
+    one. Where only scores are needed, ``thresholds`` can be left out. Null
+    labels are skipped. Without labels of both kinds, nothing can be learned
+    and every text gets the same low score.
     """
-    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = store_once(labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     order = F.xxhash64("doc_id")
-    chosen = known.filter("toxic = 1").orderBy(order).limit(max_rows // 3).unionAll(
-        known.filter("toxic = 0").orderBy(order).limit(max_rows - max_rows // 3))
+    open_rows = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) > 0)
+    chosen = store_once(open_rows.filter("toxic = 1").orderBy(order).limit(max_rows // 3).unionAll(
+        open_rows.filter("toxic = 0").orderBy(order).limit(max_rows - max_rows // 3)))
     rows = text_function(lambda text: word_rows(text).tobytes(), "binary")
-    sample = (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "toxic", "lang", rows("text").alias("rows")).toLocalIterator())
-    found = sorted(((r.doc_id, r.toxic, r.lang, bytes(r.rows)) for r in sample), key=lambda r: (r[0], r[3]))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", "toxic", rows("text").alias("rows")).toLocalIterator())
+    found = sorted(((r.doc_id, r.toxic, bytes(r.rows)) for r in sample), key=lambda r: (r[0], r[2]))
     truth = np.array([r[1] for r in found], float)
-    texts = [np.frombuffer(r[3], np.int32).reshape(-1, 1 + len(STEMS)) for r in found]
     if len(set(truth)) < 2:
         zero = [np.zeros((w * SIZE, FILTERS), np.float32) for w in WIDTHS]
         n = FILTERS * len(WIDTHS)
         return ToxicityModel(np.zeros((BUCKETS, SIZE), np.float32), zero, np.zeros(n, np.float32),
                              np.append(np.zeros(n), -4).astype(np.float32))
-    held = np.random.default_rng(3).random(len(found)) < 0.2
-    model = train([t for t, h in zip(texts, held) if not h], truth[~held])
-    scores = np.array([model.score_rows(t) for t, h in zip(texts, held) if h])
-    languages = np.array([str(r[2]) for r in found])[held]
-    if truth[held].any():
-        model.thresholds[None] = best_threshold(scores, truth[held])
-        for language in set(languages):
-            own = languages == language
-            if truth[held][own].sum() >= least_per_language:
-                model.thresholds[language] = best_threshold(scores[own], truth[held][own])
+    model = train([np.frombuffer(r[2], np.int32).reshape(-1, 1 + len(STEMS)) for r in found], truth)
+    toxic, every = known.agg(F.sum("toxic"), F.count("*")).first()
+    model.output[-1] += np.log(toxic / (every - toxic)) - np.log(truth.sum() / (len(truth) - truth.sum()))
+    if thresholds:
+        others = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+        set_thresholds(model, docs.join(others, "doc_id"), np.array([len(truth) - truth.sum(), truth.sum()]),
+                       least_per_language)
     return model
 
 
+def set_thresholds(model: ToxicityModel, labelled: DataFrame, fitted: np.ndarray, least_per_language: int) -> None:
+    """Set the thresholds from the scores of all ``labelled`` documents (text,
+    lang, toxic), counted by language, label and score.
+
+    ``fitted`` is how many clean and toxic documents were taken for training;
+    the others of their kind stand for them, so the shares are those of all.
+    """
+    place = F.floor(text_function(model.log_odds, "double")("text") * BINS)
+    counts = labelled.select("lang", "toxic", place.alias("bin")).groupBy("lang", "bin").agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).collect()
+    if not sum(r.toxic for r in counts):
+        return
+    bins, numbers = np.array([r.bin for r in counts]), np.array([(r.clean, r.toxic) for r in counts], float)
+    languages = np.array([str(r.lang) for r in counts])
+    weighted = numbers * (1 + fitted / np.maximum(1, numbers.sum(axis=0)))
+
+    def threshold(own: np.ndarray) -> float:
+        places, which = np.unique(bins[own], return_inverse=True)
+        clean, toxic = (np.bincount(which, weighted[own, kind]) for kind in (0, 1))
+        return float(1 / (1 + np.exp(-best_threshold(places, toxic, clean))))
+
+    model.thresholds[None] = threshold(np.full(len(bins), True))
+    for language in set(languages):
+        own = languages == language
+        if numbers[own, 1].sum() >= least_per_language:
+            model.thresholds[language] = threshold(own)
+
+
 def toxicity_score(model: ToxicityModel) -> Column:
     """The score of ``text`` from 0 to 1; null and empty texts get one too."""
     return text_function(model.score, "double")("text")

@@ -154,6 +154,21 @@ def test_toxicity_on_unseen_documents(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score(b"any") < 0.3
 
 
+def test_toxicity_fits_the_share_of_all_labels(spark):
+    """A small training sample holds more toxic texts than the corpus does."""
+    rows = [(i, "oak pine elm", "fr" if i % 3 else "en") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 20 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels, max_rows=90)
+    assert model.score(b"oak pine elm") < 0.12 and set(model.thresholds) == {None, "en", "fr"}
+
+
+def test_thresholds_weigh_documents_by_their_share():
+    bins, toxic, clean = np.array([0, 40, 20]), np.array([0, 10, 10]), np.array([50, 0, 5])
+    assert toxicity.best_threshold(bins, toxic, clean) == 10.5 / toxicity.BINS
+    assert toxicity.best_threshold(bins, toxic, 20 * clean) == 30.5 / toxicity.BINS
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     made = np.random.default_rng(1).normal(size=(1500, 16)).round(3)
     made[200:260] = made[200]
