@@ -118,6 +118,24 @@ def test_licence_phrases_and_notices(spark):
     assert [(n.line, n.label, n.containment) for n in rows[5].notices] == [(0, "notice:mit", 0.8)]
 
 
+def test_licence_notices_over_several_lines(spark):
+    mit = licences.TEMPLATES["text:mit"].split()
+    texts = ["# Part of a tool, licensed under the\n# Apache License, Version 2.0", "x\n\n" + "\n".join(
+        " * " + " ".join(mit[i:i + 9]) for i in range(0, len(mit), 9)), "Released under\n" + "elm oak\n" * 20 + "the MIT License",
+        "Released under the MIT License\nReleased under the MIT License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(n.line, n.label, n.containment) for n in r.notices] for r in licences.scan_licences(docs).collect()}
+    assert found == {0: [(0, "notice:apache-2.0", 1.0)], 1: [(2, "text:mit", 1.0)], 2: [],
+                     3: [(0, "notice:mit", 1.0), (1, "notice:mit", 1.0)]}
+
+
+def test_each_licence_text_gets_its_own_label():
+    join = licences.TemplateJoin(licences.TEMPLATES, {}, 80)
+    for name, text in licences.TEMPLATES.items():
+        wrapped = text.replace(" ", "\n").encode()
+        assert [n[1:] for n in join.notices(wrapped, licences.words_of(wrapped))] == [(name, 1.0)]
+
+
 def test_template_join_loses_no_block():
     pick = random.Random(4)
     templates = {f"t{i}": " ".join(pick.choices(WORDS, k=6)) for i in range(20)}
