@@ -1,8 +1,9 @@
 """Secret scans: a wide search for key-like strings, and a random forest that
 removes the false positives.
 
-The search takes every long run of key characters that mixes in digits. The
-forest judges each by its length, its character transitions, how much of it
+The search takes every long run of key characters that mixes in digits, and
+every value that is assigned to a credential's name, whatever it looks like.
+The forest judges each by its length, its character transitions, how much of it
 consists of dictionary words, whether it is part of a path, and the words
 around it. It learns from labelled findings; ``example_findings`` makes a
 starter set, and findings that a team has reviewed can take its place.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +23,17 @@ from pyspark.sql import functions as F
 from ludex.llm.forest import Forest
 from ludex.llm.text import text_function
 
-_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=\-]{16,}")
+_CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![\w+/=]))?")
+_ASSIGNS = re.compile(rb"[:=]+>?[ \t]*")
+#: What stands before an assigned value: its name, and the sign between them.
+_NAME = re.compile(rb"([A-Za-z][\w.\-]*)[\"'`\])]{0,2}[ \t]*[:=]+>?[ \t]*[\"'`]?$")
+_NAME_PARTS = re.compile(rb"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: A value in quotes, or up to white space without closing punctuation.
+_VALUE = re.compile(rb"""(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+)\1|"""
+                    rb"""(?P<bare>[^\s"'`]\S*?)(?=[,;)\]}.]*(?:\s|["'`<](?:[\s,;)\]}>/]|$)|$))""")
+#: Code and placeholders that stand where a credential could.
+_STAND_IN = re.compile(rb"[$%<{(\[].*|[*.xX_\-]+|[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]+)*[(\[].*|"
+                       rb"[A-Za-z_]+(?:(?:\.|->|::)[A-Za-z_]+)+", re.DOTALL)
 _DIGIT, _LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
 _WORD = re.compile(rb"[a-z]+")
 #: Bytes of text looked at before and after a candidate.
@@ -32,6 +43,12 @@ SECRET_WORDS = frozenset(b"access api apikey auth bearer credential credentials
                          b"secret token".split())
 PUBLIC_WORDS = frozenset(b"build checksum commit digest etag file hash id image integrity md5 revision sha sha1 "
                          b"sha256 uuid version".split())
+#: Ends of names whose values are secret by themselves.
+CREDENTIALS = (b"password", b"passwd", b"passphrase", b"pwd", b"secret", b"token", b"apikey", b"credential", b"credentials")
+#: Words that describe a credential or keep its place.
+STAND_INS = frozenset(b"any bearer bool boolean bytes changeme char empty example expired false hidden incorrect int "
+                      b"invalid missing nil none null number optional password redacted required secret str string "
+                      b"text token true undefined unknown varchar void wrong".split())
 #: Words that identifiers and paths are made of.
 DICTIONARY = frozenset(b"access account action application archive article backup branch build cache center client "
                        b"common config content control data default description design detail development document "
@@ -45,13 +62,29 @@ DICTIONARY = frozenset(b"access account action application archive article backu
 MASK = b"[SECRET]"
 
 
+def credential_name(before: bytes) -> int:
+    """Whether the text before a value assigns it to a credential: 2 for a
+    name such as password or api_key, 1 for one with a related word, else 0."""
+    match = _NAME.search(before)
+    if not match:
+        return 0
+    parts = [part.lower() for part in _NAME_PARTS.findall(match[1])]
+    if parts and (parts[-1].endswith(CREDENTIALS) or parts[-1] == b"key" and not SECRET_WORDS.isdisjoint(parts[:-1])):
+        return 2
+    return int(not SECRET_WORDS.isdisjoint(parts))
+
+
 def features(before: bytes, value: bytes, after: bytes) -> list[float]:
     """What the forest knows of a candidate and the text around it."""
     kinds = [0 if 48 <= c <= 57 else 1 if 97 <= c <= 122 else 2 if 65 <= c <= 90 else 3 for c in value]
     parts = _WORD.findall(re.sub(rb"([A-Z])", rb" \1", value).lower()) + _WORD.findall(value.lower())
     near = before.lower().split(b"\n")[-1].split()[-4:]
     near = {w for part in near for w in re.split(rb"[^a-z0-9]+", part)}
+    line, rest = before.split(b"\n")[-1], after.split(b"\n")[0]
     return [
+        credential_name(before),
+        float(value.lower() in STAND_INS or bool(_STAND_IN.fullmatch(value))),
+        float(value.isalpha() and line.endswith(b" ") and (len(line.split()) > 2 or bool(_LETTER.search(rest)))),
         len(value),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
         -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()),
@@ -70,7 +103,9 @@ def example_findings(n: int = 3000, seed: int = 42) -> list[tuple[bytes, bytes,
     """Made-up labelled findings: (text before, candidate, text after, label).
 
     Half are random keys where credentials stand; the others are checksums,
-    commit ids, identifiers, paths, numbered names and rulers.
+    commit ids, identifiers, paths, numbered names and rulers. As many again
+    are values assigned to credentials: passwords that people choose, and
+    code, placeholders and prose in their place.
     """
     random = np.random.default_rng(seed)
     pick = lambda choices: choices[random.integers(len(choices))]
@@ -93,7 +128,47 @@ def example_findings(n: int = 3000, seed: int = 42) -> list[tuple[bytes, bytes,
                 (lead, b"-".join(draw(hexa, size) for size in (8, 4, 4, 4, 12))),
                 (lead, pick([b"-", b"=", b"_"]) * 20 + b"%d" % random.integers(100))])
             found.append((before, value, quote + pick([b" ", b".html", b"/"]), 0))
-    return found
+    return found + [assigned_example(pick, draw, i % 2) for i in range(n)]
+
+
+def assigned_example(pick: Callable, draw: Callable, label: int) -> tuple[bytes, bytes, bytes, int]:
+    """One made-up value assigned to a credential's name, in code, settings or an address."""
+    words, lower = sorted(DICTIONARY), b"abcdefghijklmnopqrstuvwxyz"
+    name = pick([b"", b"DB_", b"my_", b"user."]) + pick([*CREDENTIALS, b"api_key", b"SECRET_KEY", b"PASSWORD", b"authToken"])
+    quote = pick([b'"', b"'", b""])
+    sign = pick([b" = ", b"=", b": ", quote + b": "])
+    if label:
+        word = pick([pick(words), draw(lower, int(pick([4, 6, 8, 11])))])
+        value = pick([word, word + draw(b"0123456789", int(pick([1, 2, 4]))), b"-".join(draw(lower, 6) for _ in range(4)),
+                      draw(lower + lower.upper() + b"0123456789!#%&*+-?@^_", int(pick([6, 8, 10, 12, 16, 24]))),
+                      draw(lower + lower.upper(), int(pick([12, 20, 32])))])
+        if quote and pick([True, False, False]):
+            value = b" ".join(pick(words) for _ in range(4))
+        if pick([True, False, False, False]):
+            return pick([b"export ", b"see https://example.com/?"]) + name + b"=", value.replace(b" ", b""), pick([b"\n", b"&page=1"]), 1
+        return pick([b"\n", b"\n  "]) + name + sign + quote, value, quote + pick([b"\n", b"", b",\n"]), 1
+    stand_in = pick([*sorted(STAND_INS), b"${" + name + b"}", b"<" + name + b">", b"********", b"xxxx"])
+    code = pick([b"get_" + pick(words) + b"()", pick(words) + b"." + pick(words), b'os.environ["' + name + b'"]'])
+    if pick([True, False, False]):
+        word = pick([pick(words), draw(lower, int(pick([2, 4, 6, 8])))])
+        return pick([b"the ", b"\n", b"see the " + pick(words) + b" "]) + name + b": ", word, b" " + pick(words) + b" " + pick(words), 0
+    return pick([
+        (b"\n" + name + sign + quote, stand_in, quote + b"\n", 0),
+        (b"\n" + name + pick([b" = ", b"="]), code, b"\n", 0),
+        (b"\n" + pick([b"key", b"access", b"api", b"auth"]) + sign + quote, pick(words), quote + b"\n", 0)])
+
+
+def assigned_value(text: bytes, sign: int, start: int) -> tuple[int, int] | None:
+    """Start and end of the value after an assignment sign at ``sign``; in
+    addresses and connection strings it ends where the next setting begins."""
+    match = _VALUE.match(text, start)
+    if not match:
+        return None
+    first, last = match.span("quoted" if match["quoted"] else "bare")
+    name = re.search(rb"([?&;])[ \t]*[\w.\- ]+$", text[max(0, sign - _CONTEXT):sign])
+    if name and match["bare"]:
+        last = first + len(re.split(rb"[&#]" if name[1] != b";" else rb";", match["bare"])[0])
+    return (first, last) if first < last else None
 
 
 class SecretScanner:
@@ -107,13 +182,24 @@ class SecretScanner:
 
     def search(self, text: bytes) -> list[tuple[int, int, float, bool]]:
         """(start, length, score, is_secret) of each candidate, in bytes."""
-        found = []
+        found, done = {}, 0
+        for sign in _ASSIGNS.finditer(text):
+            if sign.start() < done or not credential_name(text[max(0, sign.start() - _CONTEXT):sign.end()]):
+                continue
+            if span := assigned_value(text, sign.start(), sign.end()):
+                found[span] = self._score(text, *span)
+                if found[span] >= self.threshold:
+                    done = span[1]
+        secret = [span for span, score in found.items() if score >= self.threshold]
         for match in _CANDIDATE.finditer(text):
             value, (start, end) = match.group(), match.span()
-            if _DIGIT.search(value) and _LETTER.search(value):
-                score = self.forest.score(features(text[max(0, start - _CONTEXT):start], value, text[end:end + _CONTEXT]))
-                found.append((start, end - start, score, score >= self.threshold))
-        return found
+            if (_DIGIT.search(value) and _LETTER.search(value) and (start, end) not in found
+                    and not any(start < last and first < end for first, last in secret)):
+                found[start, end] = self._score(text, start, end)
+        return [(start, end - start, score, score >= self.threshold) for (start, end), score in sorted(found.items())]
+
+    def _score(self, text: bytes, start: int, end: int) -> float:
+        return self.forest.score(features(text[max(0, start - _CONTEXT):start], text[start:end], text[end:end + _CONTEXT]))
 
     def mask(self, text: bytes) -> bytes:
         """The text with every secret replaced by ``MASK``."""

@@ -160,6 +160,18 @@ def test_secrets_are_told_from_lookalikes_and_masked(spark):
     assert np.mean(right) > 0.95
 
 
+def test_assigned_passwords_are_masked_whatever_they_look_like():
+    """The passwords and keys are made up for this test."""
+    scanner, key = secrets.SecretScanner(), hashlib.sha1(b"made up").hexdigest()
+    for text in ['password = "hunter2"', 'password = "correct-horse-battery-staple"', "x=1\nDB_PASSWORD=hunter2\ny=2",
+                 f"AWS_SECRET_KEY={key}", "https://example.com/?token=hunter2&page=3", '{"password": "hunter2", "a": 1}',
+                 f"Server=db;Password={key};Database=shop"]:
+        value = next(v for v in ("hunter2", "correct-horse-battery-staple", key) if v in text)
+        assert scanner.mask(text.encode()).decode() == text.replace(value, "[SECRET]")
+    for text in ["password = None", "password = get_password()", "The password: must be long", "token = os.environ['TOKEN']"]:
+        assert scanner.mask(text.encode()).decode() == text
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Toxic texts hold a made-up insult in one of several forms."""
     rows = [(i, prose(i, 60) + (f" grumbok{i % 7} " if i % 4 == 0 else " ") + prose(i + 999, 40), "en") for i in range(400)]
