@@ -8,6 +8,7 @@ columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.llm import decontamination, mixing, near_dedup, secrets, toxicity
 from ludex.llm.queries import with_domain
@@ -22,9 +23,20 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    repeated = near_dedup.near_duplicates(docs, width=5, percent=80).filter("not kept").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest doc_id of each near-duplicate group.
+
+    Every row takes part under an id of its own, also a copy under the same
+    doc_id and one without doc_id. Rows without words only repeat others of
+    their doc_id.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = write_parquet(numbered, new_work_dir(spark, "rows"))  # stored, as ids may change when computed again
+    found = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    groups = found.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+    wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy(wordless, F.when(wordless.isNull(), F.col("component_id"))).agg(first.alias("_row"))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,12 @@ def test_stages_keep_columns_and_clean_documents(spark, small_dir):
     assert len(ids & toxic) < 0.5 * len(toxic)
     mixed = corpus_pipeline.STAGES[-1][1](spark, kept, small_dir)
     assert {r.doc_id for r in mixed.select("doc_id").collect()} <= ids
+
+
+def test_one_row_stays_of_copies_with_the_same_or_no_id(spark):
+    one, two = "oak pine elm fir yew birch", "cedar maple rowan hazel larch alder"
+    rows = [(None, one), (5, one), (5, one), (3, one), (None, two), (None, two), (7, ""), (7, ""), (8, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(3, one), (None, two), (7, ""), (8, None), (None, "")], key=str)
