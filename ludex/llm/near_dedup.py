@@ -14,6 +14,7 @@ blocks of bounded size that leave only the pairs that pass.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -50,19 +51,38 @@ def sketch(text: bytes, width: int) -> dict:
             "signature": minima.astype(np.uint8).tobytes(), "bands": keys.astype(np.int64).tolist()}
 
 
+def pruned_share(least: list[int], similarity: float) -> float:
+    """How often a pair of this similarity is ruled out by any of the batches."""
+    equal = similarity + (1 - similarity) / 256
+    batch = np.array([math.comb(BATCH, k) * equal**k * (1 - equal)**(BATCH - k) for k in range(BATCH + 1)])
+    alive, lost = np.ones(1), 0.0
+    for needed in least:
+        alive = np.convolve(alive, batch)
+        lost += alive[:needed].sum()
+        alive[:needed] = 0
+    return float(lost)
+
+
 @lru_cache
 def least_matches(percent: int, miss: float) -> list[int]:
-    """After each batch, the fewest equal minima at which a similarity of
-    ``percent`` or more still has a posterior probability of ``miss``."""
+    """After each batch, the fewest equal minima that keep a pair.
+
+    A pair is dropped when the posterior probability of a similarity of
+    ``percent`` or more falls below a bound. The bound is the same for all
+    batches, and so low that together they lose at most a share of ``miss`` of
+    the pairs at the threshold.
+    """
     similarity = np.linspace(0.0005, 0.9995, 1000)
     equal = similarity + (1 - similarity) / 256  # signatures keep one byte of a minimum
-    least = []
+    above = []
     for n in range(BATCH, MINIMA + 1, BATCH):
         matches = np.arange(n + 1)[:, None]
         log = matches * np.log(equal) + (n - matches) * np.log(1 - equal)
         weight = np.exp(log - log.max(axis=1, keepdims=True))
-        above = weight[:, similarity >= percent / 100].sum(axis=1) / weight.sum(axis=1)
-        least.append(int((above >= miss).argmax()))
+        above.append(weight[:, similarity >= percent / 100].sum(axis=1) / weight.sum(axis=1))
+    bound = miss
+    while pruned_share(least := [int((share >= bound).argmax()) for share in above], percent / 100) > miss:
+        bound /= 1.25
     return least
 
 

@@ -58,6 +58,14 @@ def test_near_duplicates_equal_brute_force(docs, width):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_all_batches_together_keep_the_miss_probability():
+    """Signatures drawn at random for pairs of similarity 0.8."""
+    least, draw = near_dedup.least_matches(80, 1e-4), np.random.default_rng(1)
+    equal = draw.random((100_000, near_dedup.MINIMA)) < 0.8 + 0.2 / 256
+    matches = equal.cumsum(axis=1)[:, near_dedup.BATCH - 1::near_dedup.BATCH]
+    assert (matches < least).any(axis=1).mean() < 4e-4 and near_dedup.pruned_share(least, 0.8) <= 1e-4
+
+
 def test_bucket_mates_that_only_others_connect(spark):
     """A chain of slow change links texts that are far from the first."""
     words, rows = [f"w{i}" for i in range(200)], []
