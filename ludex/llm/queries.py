@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import (chat_views, decontamination, language_model, licences, mixing, near_dedup, repeats,
-                       secrets, toxicity, vector_graph)
+                       secrets, simhash, toxicity, vector_graph)
 from ludex.sources.tables import read_table
 
 
@@ -91,3 +91,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as each of its speakers sees it."""
     return chat_views.perspective_turns(read_table(spark, data_dir, "conversations"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose fingerprints of word quadruples differ in at most four bits, by group."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"), width=4, radius=4)
