@@ -6,6 +6,7 @@ pairs, and folding new ratings into user factors with item factors fixed.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.operators.ranking import order_desc_then_id, top_n_per_key
 from ludex.session import checkpoint_root
 
 
@@ -97,6 +99,46 @@ def recommend_all(model: ALSModel, n: int) -> DataFrame:
                     F.col("r.rating").cast("double").alias("score")))
 
 
+def best_items(users: DataFrame, items: DataFrame, n: int, block: int = 4096) -> DataFrame:
+    """(user_id, rank, app_id, score): the n items with the largest product of
+    factors for each of the given ``users`` and no others; both (id, features).
+
+    Users and items meet block by block. Every block keeps n items per user, so
+    the result of a task is bounded whatever the number of items.
+    """
+    user_blocks, item_blocks = (max(1, math.ceil(side.count() / block)) for side in (users, items))
+
+    def dealt(side: DataFrame, asks: bool, own: int, others: int) -> DataFrame:
+        names = ("user_block", "item_block") if asks else ("item_block", "user_block")
+        return side.select(F.col("id").cast("long").alias("id"), "features", F.lit(asks).alias("asks"),
+                           F.pmod(F.xxhash64("id"), F.lit(own)).alias(names[0]),
+                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(names[1]))
+
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        asks = rows["asks"].to_numpy(dtype=bool)
+        asked, offered = rows[asks], rows[~asks]
+        if asked.empty or offered.empty:
+            return pd.DataFrame({"user_id": [], "app_id": [], "score": []})
+        scores = np.stack(asked["features"]).astype(float) @ np.stack(offered["features"]).astype(float).T
+        k = min(n, len(offered))
+        picked = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        return pd.DataFrame({"user_id": np.repeat(asked["id"].to_numpy(), k), "app_id": offered["id"].to_numpy()[picked.ravel()],
+                             "score": np.take_along_axis(scores, picked, axis=1).ravel()})
+
+    met = dealt(users, True, user_blocks, item_blocks).unionByName(dealt(items, False, item_blocks, user_blocks))
+    found = met.groupBy("user_block", "item_block").applyInPandas(best, "user_id long, app_id long, score double")
+    return top_n_per_key(found, "user_id", order_desc_then_id("score", "app_id"), n).select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "app_id", "score")
+
+
+def recommend_users(model: ALSModel, users: DataFrame, n: int) -> DataFrame:
+    """The model's n best items for the given users (user_id) that it knows;
+    the others are not scored."""
+    wanted = users.select(F.col("user_id").alias("id")).distinct()
+    known = model.userFactors.withColumn("id", F.col("id").cast("long")).join(wanted, "id", "left_semi")
+    return best_items(known, model.itemFactors, n)
+
+
 def gram_matrix(item_factors: DataFrame, rank: int) -> np.ndarray:
     """Y^T Y of the item factors: per-partition partial sums (k x k each),
     then a sum of at most #partitions small matrices."""

@@ -94,8 +94,13 @@ def build_content_model_tables(spark: SparkSession, data_dir: str, out_dir: str,
     weights = sinks.write_parquet(corpus.weights, f"{out_dir}/weights")
     stored = TextCorpus(corpus.items, corpus.n_items, corpus.tokens, corpus.tf, vocab, weights)
     neigh = sinks.write_parquet(neighbours(stored, k), f"{out_dir}/neighbours")
-    return {"vocabulary": vocab, "weights": weights, "neighbours": neigh,
-            "items": corpus.items}
+    items = sinks.write_parquet(corpus.items, f"{out_dir}/items")
+    return {"vocabulary": vocab, "weights": weights, "neighbours": neigh, "items": items}
+
+
+def load_content_model(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables of a stored content model."""
+    return {name: spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "weights", "neighbours", "items")}
 
 
 def build_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,8 +290,6 @@ def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed
     q_ids = changed_ids.select(F.col("app_id").alias("id"))
     n_items = items.count()
     changed_top = query_topk(q_entries, q_ids, weights, items, k=k, n_items=n_items)
-    # every similarity between a changed item and any item (changed x all)
-    to_changed = query_topk(q_entries, q_ids, weights, items, k=None, n_items=n_items)
 
     old = model["neighbours"]
     changed_set = changed_ids.select(F.col("app_id").alias("other_id"))
@@ -297,9 +300,10 @@ def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed
                             weights, items, k=k, n_items=n_items)
     keep = (old.join(changed_ids, "app_id", "left_anti").join(touched, "app_id", "left_anti")
             .select("app_id", "other_id", "similarity"))
-    incoming = (to_changed.select(F.col("other_id").alias("app_id"), F.col("id").alias("other_id"),
-                                  "similarity")
-                .join(changed_ids, "app_id", "left_anti").join(touched, "app_id", "left_anti"))
+    # of the changed items only an item's k nearest can enter its list
+    others = (items.join(q_ids, "id", "left_anti").join(touched_ids, "id", "left_anti")).transform(store_once)
+    incoming = query_topk(weights.join(others, "id", "left_semi"), others, q_entries, q_ids, k=k).select(
+        F.col("id").alias("app_id"), "other_id", "similarity")
     merged = top_n_per_key(keep.unionByName(incoming), "app_id",
                            order_desc_then_id("similarity", "other_id"), k)
     fresh = [merged.select("app_id", F.col("rank").cast("int").alias("rank"), "other_id",
@@ -309,17 +313,49 @@ def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed
     table = fresh[0].unionByName(fresh[1]).unionByName(fresh[2])
     stored = sinks.write_parquet(table, f"{out_dir}/neighbours")
     return {"neighbours": stored, "changed": stored.join(changed_ids, "app_id", "left_semi"),
-            "weights": new_w}
+            "weights": new_w, "all_weights": weights, "items": items}
+
+
+def refresh_neighbours(spark: SparkSession, data_dir: str, model: dict[str, DataFrame],
+                       out_dir: str) -> dict[str, DataFrame]:
+    """Fold all games changed through the feed into a stored content model."""
+    from ludex.plans.feed import reenrich_changed
+    changed = cat.content_features(reenrich_changed(spark, data_dir))
+    stops = tfidf.stop_word_list(tables.stop_words(spark, data_dir))
+    return incremental_update(spark, model, changed, stops, out_dir)
+
+
+def differing_rows(table: DataFrame, rebuilt: DataFrame) -> int:
+    """How many (app_id, rank) of two neighbour tables name another game or
+    another similarity (at 9 decimals), or are in one only."""
+    theirs = rebuilt.select("app_id", "rank", F.col("other_id").alias("_id"), F.col("similarity").alias("_similarity"))
+    same = F.col("other_id").eqNullSafe(F.col("_id")) & (F.abs(F.col("similarity") - F.col("_similarity")) < 1e-9)
+    return table.join(theirs, ["app_id", "rank"], "full").filter(~F.coalesce(same, F.lit(False))).count()
+
+
+def content_neighbours_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole neighbour table after the feed, proved equal to comparing all
+    items anew with the same vocabulary.
+
+    ``out_dir`` then holds the table and, under ``check``, how many rows the two
+    have and in how many they differ. A difference is an error.
+    """
+    out_dir = out_dir or new_work_dir(spark, "content_refresh")
+    model = build_content_model_tables(spark, data_dir, new_work_dir(spark, "content_model"))
+    out = refresh_neighbours(spark, data_dir, model, out_dir)
+    rebuilt = blocked_topk(out["all_weights"], out["items"], k=MODEL_NEIGHBOURS, measure="dot").withColumnRenamed("id", "app_id")
+    differing = differing_rows(out["neighbours"], rebuilt)
+    sinks.write_parquet(spark.createDataFrame([(out["neighbours"].count(), differing)], "rows long, differing long"), f"{out_dir}/check")
+    if differing:
+        raise ValueError(f"{differing} rows differ from a rebuild at the same vocabulary; see {out_dir}")
+    return out["neighbours"]
 
 
 def tfidf_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours of the games changed through the feed, folded into the
     stored content model against its frozen vocabulary."""
-    from ludex.plans.feed import reenrich_changed
     model = build_content_model_tables(spark, data_dir, new_work_dir(spark, "content_model"))
-    changed = cat.content_features(reenrich_changed(spark, data_dir))
-    stops = tfidf.stop_word_list(tables.stop_words(spark, data_dir))
-    out = incremental_update(spark, model, changed, stops, new_work_dir(spark, "content_update"))
+    out = refresh_neighbours(spark, data_dir, model, new_work_dir(spark, "content_update"))
     return out["changed"]
 
 

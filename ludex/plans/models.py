@@ -105,8 +105,7 @@ def model_hybrid(model, history: DataFrame, neighbours: DataFrame, users: DataFr
                  weights=(0.7,), n: int = TOP_N) -> DataFrame:
     """Hybrid lists from the model's 2n best items per user blended with
     content scores; games in ``history`` are dropped."""
-    cf_cands = (cf.recommend_all(model, 2 * n).join(users, "user_id", "left_semi")
-                .select("user_id", "app_id", F.col("score").alias("cf")))
+    cf_cands = cf.recommend_users(model, users, 2 * n).select("user_id", "app_id", F.col("score").alias("cf"))
     content = hy.content_scores(history.join(users, "user_id", "left_semi"), neighbours, n)
     cands = hy.blend_candidates(cf_cands, content, history)
     return hy.weight_sweep(cands, weights, n)

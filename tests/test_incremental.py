@@ -30,3 +30,14 @@ def test_incremental_equals_rebuild(spark, mid_dir):
     assert rows(out["neighbours"]) == rows(full)
     assert out["changed"].select("app_id").distinct().count() == ids.distinct().count()
     assert out["changed"].filter(F.col("app_id") == F.col("other_id")).count() == 0
+
+
+def test_refresh_checks_itself_against_a_rebuild(spark, mid_dir):
+    out_dir = new_work_dir(spark, "refresh")
+    table = content.content_neighbours_refresh(spark, mid_dir, out_dir)
+    check = spark.read.parquet(f"{out_dir}/check").first()
+    assert check.differing == 0 and check.rows == table.count() > 0
+    changed = reenrich_changed(spark, mid_dir).select("app_id")
+    one = content.tfidf_incremental(spark, mid_dir)
+    assert content.differing_rows(table.join(changed, "app_id", "left_semi"), one) == 0
+    assert content.differing_rows(table, table.withColumn("other_id", F.col("other_id") + 1)) == check.rows

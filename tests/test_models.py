@@ -49,3 +49,15 @@ def test_grid_picks_one_best(spark, small_dir):
     scored = [r for r in rows if r["rmse"] is not None]
     top = min(scored, key=lambda r: (r["rmse"], r["rank"], r["reg"], r["alpha"]))
     assert (best[0]["rank"], best[0]["reg"], best[0]["alpha"]) == (top["rank"], top["reg"], top["alpha"])
+
+
+def test_chosen_users_get_the_lists_of_all_users(spark, small_dir):
+    model = cf.fit_als(load_rated(spark, small_dir), MODEL_PARAMS)
+    every = cf.recommend_all(model, 7).filter("user_id % 3 = 0").collect()
+    asked = spark.createDataFrame([(r.user_id,) for r in every] + [(-5,)], "user_id long")
+    lists = [cf.recommend_users(model, asked, 7),
+             cf.best_items(model.userFactors.filter("id % 3 = 0"), model.itemFactors, 7, block=20)]
+    for found in lists:
+        found = {(r.user_id, r.rank): r.score for r in found.collect()}
+        assert found.keys() == {(r.user_id, r.rank) for r in every} and len(found) > 100
+        assert max(abs(found[r.user_id, r.rank] - r.score) for r in every) < 1e-5
