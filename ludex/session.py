@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``, as the file system counts them."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+
+
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete ``path`` through Hadoop's FileSystem."""
     jvm = spark.sparkContext._jvm
@@ -118,4 +124,4 @@ def is_local_uri(path: str) -> bool:
 
 
 __all__ = ["get_session", "checkpoint_root", "new_work_dir", "store_once", "path_exists",
-           "delete_path", "make_dirs", "local_path", "is_local_uri"]
+           "folder_bytes", "delete_path", "make_dirs", "local_path", "is_local_uri"]

@@ -7,9 +7,11 @@ lost executor only costs the tasks of the current stage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.session import path_exists
 
@@ -30,15 +32,46 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.parquet(path)
 
 
-def write_sorted_by_key(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
-    """Store ``df`` range-partitioned and sorted by ``key`` so a lookup of
-    one key reads one file range (Parquet min/max statistics prune the
-    rest)."""
-    (df.repartitionByRange(buckets, key).sortWithinPartitions(key)
-     .write.mode("overwrite").parquet(path))
+def bucket_of(key: Column, buckets: Column) -> Column:
+    """The bucket that holds the rows of ``key``."""
+    return F.pmod(F.xxhash64(key), buckets).cast("int")
+
+
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` in folders by a hash of the long ``key``; only the buckets
+    that ``df`` has rows for are replaced.
+
+    The number of buckets is part of the folder names, so a reader who filters
+    by ``bucket_of(key, buckets)`` opens one folder without asking anyone.
+    """
+    laid_out = df.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket_of(F.col(key), F.col("buckets")))
+    (laid_out.repartition("bucket").sortWithinPartitions("bucket", key).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket").parquet(path))
     return df.sparkSession.read.parquet(path)
 
 
+def publish(spark: SparkSession, root: str, compute: Callable[[str], object]) -> str:
+    """Let ``compute`` write a new version of several tables below a fresh
+    folder, then make it the current one; returns that folder.
+
+    Until ``compute`` has returned, readers of ``published`` keep the version
+    before, which stays as it is.
+    """
+    version = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+    compute(version)
+    spark.createDataFrame([(version,)], "version string").withColumn("published_at", F.current_timestamp()).coalesce(1) \
+        .write.mode("append").parquet(f"{root.rstrip('/')}/published")
+    return version
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The folder of the current version, or None before the first."""
+    log = f"{root.rstrip('/')}/published"
+    if not path_exists(spark, f"{log}/_SUCCESS"):
+        return None
+    return spark.read.parquet(log).agg(F.max_by("version", "published_at")).first()[0]
+
+
 def materialize(spark: SparkSession, outputs: dict[str, str],
                 compute: Callable[[], dict[str, DataFrame]]) -> tuple[dict[str, DataFrame], str]:
     """Reuse stored outputs when every one exists, else compute and store all.

@@ -6,11 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ludex.operators import ratings as rt
-from ludex.plans import pipeline, popularity, splits
+from ludex.plans import pipeline, popularity, serving, splits
 
 
 def test_served_lists(spark, small_dir):
-    served = pipeline.batch_recommend_all(spark, small_dir).cache()
+    served = serving.batch_recommend_all(spark, small_dir).cache()
     rows = served.collect()
     by_user = {}
     for r in rows:
