@@ -1,8 +1,9 @@
 """Secret scans: a wide search for key-like strings, and a random forest that
 removes the false positives.
 
-The search takes every long run of key characters that mixes in digits, and
-every value that is assigned to a credential's name, whatever it looks like.
+The search takes every long run of key characters that mixes in digits, short
+ones near a credential's name, every value that is assigned to such a name,
+whatever it looks like, and passwords inside addresses.
 The forest judges each by its length, its character transitions, how much of it
 consists of dictionary words, whether it is part of a path, and the words
 around it. It learns from labelled findings; ``example_findings`` makes a
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable
 
@@ -24,20 +26,24 @@ from ludex.llm.forest import Forest
 from ludex.llm.text import text_function
 
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![\w+/=]))?")
+_SHORT = re.compile(rb"(?<![\w+/\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{8,15}(?![\w+/\-=])")
+#: A password between the user's name and the host of an address.
+_ADDRESS = re.compile(rb"""://[^\s/:@"'<>]*:([^\s/@"'<>]+)@""")
 _ASSIGNS = re.compile(rb"[:=]+>?[ \t]*")
 #: What stands before an assigned value: its name, and the sign between them.
 _NAME = re.compile(rb"([A-Za-z][\w.\-]*)[\"'`\])]{0,2}[ \t]*[:=]+>?[ \t]*[\"'`]?$")
 _NAME_PARTS = re.compile(rb"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-#: A value in quotes, or up to white space without closing punctuation.
-_VALUE = re.compile(rb"""(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+)\1|"""
-                    rb"""(?P<bare>[^\s"'`]\S*?)(?=[,;)\]}.]*(?:\s|["'`<](?:[\s,;)\]}>/]|$)|$))""")
+#: A value in quotes, and where one without them ends, not counting closing punctuation.
+_QUOTED = re.compile(rb"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1""")
+_BARE_END, _CLOSING = re.compile(rb"""\s|["'`<](?:[\s,;)\]}>/]|$)|$"""), b",;)]}."
 #: Code and placeholders that stand where a credential could.
 _STAND_IN = re.compile(rb"[$%<{(\[].*|[*.xX_\-]+|[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]+)*[(\[].*|"
                        rb"[A-Za-z_]+(?:(?:\.|->|::)[A-Za-z_]+)+", re.DOTALL)
 _DIGIT, _LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
 _WORD = re.compile(rb"[a-z]+")
-#: Bytes of text looked at before and after a candidate.
-_CONTEXT = 48
+#: Bytes of text looked at before and after a candidate, and of a long candidate
+#: to see what it consists of.
+_CONTEXT, _SEEN = 48, 512
 #: Words near credentials, and words near values that only look like them.
 SECRET_WORDS = frozenset(b"access api apikey auth bearer credential credentials key passwd password private pwd "
                          b"secret token".split())
@@ -74,8 +80,10 @@ def credential_name(before: bytes) -> int:
     return int(not SECRET_WORDS.isdisjoint(parts))
 
 
-def features(before: bytes, value: bytes, after: bytes) -> list[float]:
-    """What the forest knows of a candidate and the text around it."""
+def features(before: bytes, value: bytes, after: bytes, length: int | None = None) -> list[float]:
+    """What the forest knows of a candidate and the text around it. Of a long
+    one ``value`` may be the start only, if its ``length`` is given."""
+    length = length or len(value)
     kinds = [0 if 48 <= c <= 57 else 1 if 97 <= c <= 122 else 2 if 65 <= c <= 90 else 3 for c in value]
     parts = _WORD.findall(re.sub(rb"([A-Z])", rb" \1", value).lower()) + _WORD.findall(value.lower())
     near = before.lower().split(b"\n")[-1].split()[-4:]
@@ -85,7 +93,7 @@ def features(before: bytes, value: bytes, after: bytes) -> list[float]:
         credential_name(before),
         float(value.lower() in STAND_INS or bool(_STAND_IN.fullmatch(value))),
         float(value.isalpha() and line.endswith(b" ") and (len(line.split()) > 2 or bool(_LETTER.search(rest)))),
-        len(value),
+        length,
         sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
         -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()),
         kinds.count(0) / len(value),
@@ -96,6 +104,7 @@ def features(before: bytes, value: bytes, after: bytes) -> list[float]:
         float(bool(near & PUBLIC_WORDS)),
         float(before.rstrip(b"\"' ").endswith((b"=", b":"))),
         float(before.endswith((b'"', b"'")) and after.startswith((b'"', b"'"))),
+        float(after.startswith(b"@") and before.endswith(b":") and b"://" in before),
     ]
 
 
@@ -105,7 +114,8 @@ def example_findings(n: int = 3000, seed: int = 42) -> list[tuple[bytes, bytes,
     Half are random keys where credentials stand; the others are checksums,
     commit ids, identifiers, paths, numbered names and rulers. As many again
     are values assigned to credentials: passwords that people choose, and
-    code, placeholders and prose in their place.
+    code, placeholders and prose in their place. A third part stands in
+    addresses or follows a credential's name in a sentence.
     """
     random = np.random.default_rng(seed)
     pick = lambda choices: choices[random.integers(len(choices))]
@@ -128,7 +138,22 @@ def example_findings(n: int = 3000, seed: int = 42) -> list[tuple[bytes, bytes,
                 (lead, b"-".join(draw(hexa, size) for size in (8, 4, 4, 4, 12))),
                 (lead, pick([b"-", b"=", b"_"]) * 20 + b"%d" % random.integers(100))])
             found.append((before, value, quote + pick([b" ", b".html", b"/"]), 0))
-    return found + [assigned_example(pick, draw, i % 2) for i in range(n)]
+    found += [assigned_example(pick, draw, i % 2) for i in range(n)]
+    return found + [mentioned_example(pick, draw, i % 2) for i in range(n // 3)]
+
+
+def mentioned_example(pick: Callable, draw: Callable, label: int) -> tuple[bytes, bytes, bytes, int]:
+    """One made-up value in an address or in a sentence about credentials."""
+    words, lower, digits = sorted(DICTIONARY), b"abcdefghijklmnopqrstuvwxyz", b"0123456789"
+    chosen = pick([pick(words) + draw(digits, int(pick([2, 3, 4]))), draw(lower + lower.upper() + digits, int(pick([8, 10, 12, 15])))])
+    if pick([True, False]):
+        before = pick([b"postgres", b"mysql", b"amqp", b"https", b"redis"]) + b"://" + pick([b"", b"admin", b"root", pick(words)]) + b":"
+        value = chosen if label else pick([*sorted(STAND_INS), b"${PASSWORD}", b"$PASS", b"********", b"xxxx"])
+        return before, value, b"@" + pick([b"localhost", b"db.example.com", b"10.0.0.5"]) + pick([b"/", b":5432/"]) + pick(words), label
+    if label:
+        return b"the " + pick([b"password", b"token", b"secret", b"passwd"]) + pick([b" is ", b" was ", b" "]), chosen + b"x7", pick([b" ", b"\n", b". "]), 1
+    name = pick(words) + pick([b"-", b"_", b"/"]) + pick(words)[:5] + draw(digits, 1)
+    return b"the " + pick(sorted(SECRET_WORDS)) + pick([b" of ", b" in ", b" see "]), name[:15], pick([b" ", b"\n", b".py "]), 0
 
 
 def assigned_example(pick: Callable, draw: Callable, label: int) -> tuple[bytes, bytes, bytes, int]:
@@ -158,17 +183,19 @@ def assigned_example(pick: Callable, draw: Callable, label: int) -> tuple[bytes,
         (b"\n" + pick([b"key", b"access", b"api", b"auth"]) + sign + quote, pick(words), quote + b"\n", 0)])
 
 
-def assigned_value(text: bytes, sign: int, start: int) -> tuple[int, int] | None:
-    """Start and end of the value after an assignment sign at ``sign``; in
-    addresses and connection strings it ends where the next setting begins."""
-    match = _VALUE.match(text, start)
-    if not match:
+def assigned_value(text: bytes, sign: int, start: int, end: int) -> tuple[int, int] | None:
+    """Start and end of the value after an assignment sign at ``sign``; without
+    quotes it goes up to ``end``. In addresses and connection strings it ends
+    where the next setting begins."""
+    if match := _QUOTED.match(text, start):
+        return match.span(2)
+    if not text[start:start + 1].strip(b" \t\n\r\v\f\"'`"):
         return None
-    first, last = match.span("quoted" if match["quoted"] else "bare")
+    last = max(start + 1, end)
     name = re.search(rb"([?&;])[ \t]*[\w.\- ]+$", text[max(0, sign - _CONTEXT):sign])
-    if name and match["bare"]:
-        last = first + len(re.split(rb"[&#]" if name[1] != b";" else rb";", match["bare"])[0])
-    return (first, last) if first < last else None
+    if name:
+        last = min([last, *(at for stop in (b"&#" if name[1] != b";" else b";") if (at := text.find(stop, start, last)) >= 0)])
+    return (start, last) if start < last else None
 
 
 class SecretScanner:
@@ -182,24 +209,35 @@ class SecretScanner:
 
     def search(self, text: bytes) -> list[tuple[int, int, float, bool]]:
         """(start, length, score, is_secret) of each candidate, in bytes."""
-        found, done = {}, 0
+        found, done, stop, end = {}, 0, 0, 0
         for sign in _ASSIGNS.finditer(text):
             if sign.start() < done or not credential_name(text[max(0, sign.start() - _CONTEXT):sign.end()]):
                 continue
-            if span := assigned_value(text, sign.start(), sign.end()):
+            if stop <= sign.end():  # values on one unbroken line share its end
+                stop = _BARE_END.search(text, min(sign.end() + 1, len(text))).start()
+                end = sign.end() + len(text[sign.end():stop].rstrip(_CLOSING))
+            if span := assigned_value(text, sign.start(), sign.end(), end):
                 found[span] = self._score(text, *span)
                 if found[span] >= self.threshold:
                     done = span[1]
-        secret = [span for span, score in found.items() if score >= self.threshold]
-        for match in _CANDIDATE.finditer(text):
-            value, (start, end) = match.group(), match.span()
-            if (_DIGIT.search(value) and _LETTER.search(value) and (start, end) not in found
-                    and not any(start < last and first < end for first, last in secret)):
-                found[start, end] = self._score(text, start, end)
+        self._add(text, found, (match.span(1) for match in _ADDRESS.finditer(text)))
+        self._add(text, found, (match.span() for match in _CANDIDATE.finditer(text)
+                                if _DIGIT.search(match.group()) and _LETTER.search(match.group())))
+        self._add(text, found, (match.span() for match in _SHORT.finditer(text) if _LETTER.search(match.group()) and not
+                                SECRET_WORDS.isdisjoint(_WORD.findall(text[max(0, match.start() - _CONTEXT):match.start()].lower()))))
         return [(start, end - start, score, score >= self.threshold) for (start, end), score in sorted(found.items())]
 
+    def _add(self, text: bytes, found: dict, spans: Iterable[tuple[int, int]]) -> None:
+        """Score further spans, but for those within a secret found before."""
+        secret = sorted(span for span, score in found.items() if score >= self.threshold)
+        for start, end in spans:
+            before = bisect_left(secret, (end, 0)) - 1
+            if (start, end) not in found and (before < 0 or secret[before][1] <= start):
+                found[start, end] = self._score(text, start, end)
+
     def _score(self, text: bytes, start: int, end: int) -> float:
-        return self.forest.score(features(text[max(0, start - _CONTEXT):start], text[start:end], text[end:end + _CONTEXT]))
+        return self.forest.score(features(
+            text[max(0, start - _CONTEXT):start], text[start:min(end, start + _SEEN)], text[end:end + _CONTEXT], end - start))
 
     def mask(self, text: bytes) -> bytes:
         """The text with every secret replaced by ``MASK``."""

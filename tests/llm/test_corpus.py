@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -173,13 +174,24 @@ def test_assigned_passwords_are_masked_whatever_they_look_like():
     scanner, key = secrets.SecretScanner(), hashlib.sha1(b"made up").hexdigest()
     for text in ['password = "hunter2"', 'password = "correct-horse-battery-staple"', "x=1\nDB_PASSWORD=hunter2\ny=2",
                  f"AWS_SECRET_KEY={key}", "https://example.com/?token=hunter2&page=3", '{"password": "hunter2", "a": 1}',
-                 f"Server=db;Password={key};Database=shop"]:
-        value = next(v for v in ("hunter2", "correct-horse-battery-staple", key) if v in text)
+                 f"Server=db;Password={key};Database=shop", "postgres://admin:s3cretPw99@db.example.com/app",
+                 "password=hunter2...)", "the password is s3cretPw99 for now"]:
+        value = next(v for v in ("hunter2", "s3cretPw99", "correct-horse-battery-staple", key) if v in text)
         assert scanner.mask(text.encode()).decode() == text.replace(value, "[SECRET]")
     for text in ["password = None", "password = get_password()", "The password: must be long", "token = os.environ['TOKEN']"]:
         assert scanner.mask(text.encode()).decode() == text
 
 
+@pytest.mark.parametrize("line", ["." * 10**6, "," * 10**6, ")]}" * 350_000, "=" * 10**6, "a." * 500_000, "{[(" * 350_000,
+                                  "password=" * 20_000, "://a:" * 200_000, "Ab1-" * 250_000])
+def test_one_long_line_takes_no_longer_than_many(line):
+    """Time grows with the length of an unbroken line, not with its square."""
+    scanner = secrets.SecretScanner()
+    start = time.process_time()
+    assert scanner.mask(f"password={line}\npassword = 'hunter2'".encode()).endswith(b"password = '[SECRET]'")
+    assert time.process_time() - start < 10
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Toxic texts hold a made-up insult in one of several forms."""
     rows = [(i, prose(i, 60) + (f" grumbok{i % 7} " if i % 4 == 0 else " ") + prose(i + 999, 40), "en") for i in range(400)]
