@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.session import checkpoint_root
+from ludex.session import new_work_dir
+from ludex.sources.sinks import write_parquet
 
 #: Slices of a leaf's seeded order; only the slice at the cut is ranked.
 SLICES = 4096
@@ -85,20 +86,20 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "
     budget and falls short of it by less than one document per leaf.
 
     Null levels form a branch named ``unknown``; texts without words carry no
-    tokens and are left out; repeated rows count as further documents; an
-    empty table gives an empty mix.
+    tokens and are left out; rows that share or lack a doc_id, repeated ones
+    too, count as further documents; an empty table gives an empty mix.
     """
     keys = [f"level_{depth}" for depth in range(len(levels))]
     known = [F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(k) for c, k in zip(levels, keys)]
-    place = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    counted = docs.select(
-        F.struct(*[c for c in docs.columns if c not in ("n_tokens", "epoch")]).alias("doc"), "doc_id", *known,
-        count_words("text").alias("n_tokens"), place.alias("_place"),
-        F.pmod(F.shiftrightunsigned(place, 20), F.lit(SLICES)).alias("_slice")).filter("n_tokens > 0")
-
-    # The plan needs no texts: they are read once to count words, and once for the mix.
-    checkpoint_root(docs.sparkSession)
-    sizes = counted.drop("doc").checkpoint()
+    place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    # Stored once, so that words are counted once and every row keeps a number
+    # of its own, which tells repeated rows apart.
+    counted = write_parquet(docs.select(
+        F.struct(*[c for c in docs.columns if c not in ("n_tokens", "epoch")]).alias("doc"), *known,
+        count_words("text").alias("n_tokens"), place.alias("_place"), F.monotonically_increasing_id().alias("_row"),
+        F.pmod(F.shiftrightunsigned(place, 20), F.lit(SLICES)).alias("_slice")).filter("n_tokens > 0"),
+        new_work_dir(docs.sparkSession, "mix"))
+    sizes = counted.drop("doc")
     # Token sums by slice tell who fits, and in which slice a leaf is cut.
     slices = sizes.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("_sum"))
     leaves = slices.groupBy(*keys).agg(F.sum("_sum").alias("tokens"))
@@ -112,16 +113,16 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "
             .select(*keys, "_slice", "_epochs", (F.col("_rest") - F.col("_before")).alias("_room"),
                     (F.col("_before") + F.col("_sum") <= F.col("_rest")).alias("_whole")))
 
-    # Only rows of the slice at the cut are ranked, by id and token count alone.
+    # Only rows of the slice at the cut are ranked, without their texts.
     small = sizes.join(
         cuts.filter("not _whole and _room > 0"), [*keys, "_slice"])
-    order = Window.partitionBy(*keys, "_slice").orderBy("_place", "doc_id").rowsBetween(
+    order = Window.partitionBy(*keys, "_slice").orderBy("_place", "_row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     last = (small.withColumn("_fits", F.sum("n_tokens").over(order) <= F.col("_room"))
-            .filter("_fits").groupBy(*keys, "_slice").agg(F.max(F.struct("_place", "doc_id")).alias("_last")))
+            .filter("_fits").groupBy(*keys, "_slice").agg(F.max(F.struct("_place", "_row")).alias("_last")))
     plan = cuts.join(last, [*keys, "_slice"], "left").select(*keys, "_slice", "_epochs", "_whole", "_last")
 
-    extra = F.when(F.col("_whole") | (F.struct("_place", "doc_id") <= F.col("_last")), 1).otherwise(0)
+    extra = F.when(F.col("_whole") | (F.struct("_place", "_row") <= F.col("_last")), 1).otherwise(0)
     return (counted.join(plan, [*keys, "_slice"])
             .withColumn("_copies", (F.col("_epochs") + extra).cast("int")).filter("_copies > 0")
             .select("doc.*", "n_tokens", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("epoch")))

@@ -30,15 +30,31 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """Give each source one of four domains, the top level of the mix."""
+    """Give each source one of four domains, the top level of the mix, unless
+    the documents name theirs."""
+    if "domain" in docs.columns:
+        return docs
     return docs.withColumn("domain", F.concat(F.lit("domain"), F.crc32(
         F.coalesce("source", F.lit("")).cast("binary")) % 4))
 
 
+#: Target weights of the training mix: of the domains, and of the languages in
+#: each of them. What is not named weighs 1.
+DOMAIN_WEIGHTS = {"domain0": 1.2, "domain1": 1.1, "domain2": 1.0, "domain3": 0.9}
+LANGUAGE_WEIGHTS = {"en": 4.0, "de": 1.2, "fr": 1.2, "es": 1.0, "unknown": 0.5}
+
+
+def target_weights(spark: SparkSession) -> DataFrame:
+    """The target weights as a table of tree paths."""
+    languages = [(f"{domain}/{lang}", weight) for domain in DOMAIN_WEIGHTS for lang, weight in LANGUAGE_WEIGHTS.items()]
+    return spark.createDataFrame([*DOMAIN_WEIGHTS.items(), *languages], "path string, weight double")
+
+
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and epochs that balance domains, languages and sources."""
+    """Documents and epochs that bring domains and languages to their target
+    weights and balance the sources within."""
     docs = with_domain(read_table(spark, data_dir, "documents"))
-    return mixing.mix_to_weights(docs).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+    return mixing.mix_to_weights(docs, weights=target_weights(spark)).select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:

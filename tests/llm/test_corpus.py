@@ -249,6 +249,16 @@ def test_mix_follows_weights_and_passes_shortages_on(docs, spark):
     assert mixing.mix_to_weights(docs.withColumn("epoch", F.lit("old")), ["lang", "source"]).schema["epoch"].dataType.typeName() == "integer"
 
 
+@pytest.mark.parametrize("ids", [range(120), [7] * 120, [None] * 120, [3, 3, None] * 40])
+@pytest.mark.parametrize("same_text", [True, False])
+def test_mix_keeps_its_budget_whatever_the_ids(spark, ids, same_text):
+    """Whole epochs, then documents until one more would exceed the budget."""
+    rows = [(i, "w " * 9 + ("w" if same_text else f"w{n}"), "a") for n, i in enumerate(ids)]
+    mixed = mixing.mix_to_weights(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["source"], budget=1555)
+    epochs = Counter((r.epoch, r.n_tokens) for r in mixed.collect())
+    assert epochs == {(0, 10): 120, (1, 10): 35}
+
+
 def test_each_speaker_gets_the_dialogue(spark):
     """Chat turns made up for this test."""
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello<|im_end|>"), (1, 3, None, None), (None, 0, "x", "y")]
