@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import decontamination, mixing, near_dedup, secrets, toxicity
-from ludex.llm.queries import with_domain
+from ludex.llm.queries import target_weights, with_domain
 from ludex.session import new_work_dir
 from ludex.sources.sinks import write_parquet
 from ludex.sources.tables import read_table
@@ -50,8 +50,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Balance domains, languages and sources; one row per document and epoch."""
-    return mixing.mix_to_weights(with_domain(docs))
+    """Bring domains and languages to their target weights and balance the
+    sources within; one row per document and epoch."""
+    return mixing.mix_to_weights(with_domain(docs), weights=target_weights(spark))
 
 
 STAGES = [
