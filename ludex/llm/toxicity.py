@@ -149,7 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, least
     corrected for the share of toxic ones among all labels. All other labelled
     documents, a fifth at least, set the thresholds; a language with fewer
     than ``least_per_language`` toxic documents among them takes the common
-    one. Where only scores are needed, ``thresholds`` can be left out. Null
+    one. Documents without language count as one more. Where only scores are needed, ``thresholds`` can be left out. Null
     labels are skipped. Without labels of both kinds, nothing can be learned
     and every text gets the same low score.
     """
@@ -173,11 +173,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, least
     model.output[-1] += np.log(toxic / (every - toxic)) - np.log(truth.sum() / (len(truth) - truth.sum()))
     if thresholds:
         others = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
-        set_thresholds(model, docs.join(others, "doc_id"), np.array([len(truth) - truth.sum(), truth.sum()]),
+        set_thresholds(model, docs.select("doc_id", "text", "lang").join(others, "doc_id"), np.array([len(truth) - truth.sum(), truth.sum()]),
                        least_per_language)
     return model
 
 
+def language() -> Column:
+    """The language of a document, empty where it has none."""
+    return F.coalesce(F.col("lang"), F.lit(""))
+
+
 def set_thresholds(model: ToxicityModel, labelled: DataFrame, fitted: np.ndarray, least_per_language: int) -> None:
     """Set the thresholds from the scores of all ``labelled`` documents (text,
     lang, toxic), counted by language, label and score.
@@ -186,12 +191,12 @@ def set_thresholds(model: ToxicityModel, labelled: DataFrame, fitted: np.ndarray
     the others of their kind stand for them, so the shares are those of all.
     """
     place = F.floor(text_function(model.log_odds, "double")("text") * BINS)
-    counts = labelled.select("lang", "toxic", place.alias("bin")).groupBy("lang", "bin").agg(
+    counts = labelled.select(language().alias("lang"), "toxic", place.alias("bin")).groupBy("lang", "bin").agg(
         F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).collect()
     if not sum(r.toxic for r in counts):
         return
     bins, numbers = np.array([r.bin for r in counts]), np.array([(r.clean, r.toxic) for r in counts], float)
-    languages = np.array([str(r.lang) for r in counts])
+    languages = np.array([r.lang for r in counts])
     weighted = numbers * (1 + fitted / np.maximum(1, numbers.sum(axis=0)))
 
     def threshold(own: np.ndarray) -> float:
@@ -200,10 +205,10 @@ def set_thresholds(model: ToxicityModel, labelled: DataFrame, fitted: np.ndarray
         return float(1 / (1 + np.exp(-best_threshold(places, toxic, clean))))
 
     model.thresholds[None] = threshold(np.full(len(bins), True))
-    for language in set(languages):
-        own = languages == language
+    for name in set(languages):
+        own = languages == name
         if numbers[own, 1].sum() >= least_per_language:
-            model.thresholds[language] = threshold(own)
+            model.thresholds[name] = threshold(own)
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -213,7 +218,7 @@ def toxicity_score(model: ToxicityModel) -> Column:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents, with all columns, below their language's threshold."""
-    own = [F.when(F.col("lang") == name, limit) for name, limit in model.thresholds.items() if name is not None]
+    own = [F.when(language() == name, limit) for name, limit in model.thresholds.items() if name is not None]
     limit = F.coalesce(*own, F.lit(model.thresholds[None]))
     scored = docs.select(F.struct(*docs.columns).alias("doc"), limit.alias("limit"), toxicity_score(model).alias("score"))
     return scored.filter("score < limit").select("doc.*")

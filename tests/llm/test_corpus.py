@@ -204,6 +204,17 @@ def test_toxicity_on_unseen_documents(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score(b"any") < 0.3
 
 
+def test_documents_without_language_have_a_threshold_of_their_own(spark):
+    """Texts with a made-up insult, and a column named like the label."""
+    rows = [(i, prose(i, 20) + (" grumbok " if i % 4 == 0 else ""), "en" if i % 2 else None, "old") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels, max_rows=300)
+    assert set(model.thresholds) == {None, ""}
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in range(900) if i % 4}
+
+
 def test_toxicity_fits_the_share_of_all_labels(spark):
     """A small training sample holds more toxic texts than the corpus does."""
     rows = [(i, "oak pine elm", "fr" if i % 3 else "en") for i in range(3000)]
