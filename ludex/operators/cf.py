@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators.ranking import order_desc_then_id, top_n_per_key
-from ludex.session import checkpoint_root
+from ludex.session import checkpoint_root, store_once
 
 
 @dataclass(frozen=True)
@@ -206,3 +206,24 @@ def fold_in(ratings: DataFrame, item_factors: DataFrame, gram: np.ndarray,
     none = F.array_repeat(F.lit(0.0).cast("float"), k)
     return (ratings.select("user_id").distinct().join(solved, "user_id", "left")
             .withColumn("features", F.coalesce("features", none)))
+
+
+def refresh_errors(new: DataFrame, history: DataFrame, items: DataFrame, params: AlsParams) -> DataFrame:
+    """(update_id, rmse): how well each refresh of the model fits its own new ratings.
+
+    ``new`` has update_id, user_id, app_id and rating, ``history`` the same for
+    all ratings, with update_id 0 for those before. A refresh solves the factors
+    of its players from their ratings up to then, with the item factors of the
+    model before; all refreshes are solved in one job, and none sees a later
+    rating. Ratings of items that the model does not know have no error.
+    """
+    players = store_once(new.select("update_id", "user_id").distinct().withColumn("solved_id", F.monotonically_increasing_id()))
+    seen = history.withColumnRenamed("update_id", "since").join(players, "user_id").filter("since <= update_id")
+    factors = fold_in(seen.select(F.col("solved_id").alias("user_id"), "app_id", "rating"), items,
+                      gram_matrix(items, params.rank), params.reg, params.alpha)
+    known = items.select(F.col("id").cast("long").alias("app_id"), F.col("features").alias("item"))
+    product = F.aggregate(F.zip_with("features", "item", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + x)
+    scored = (new.join(players, ["update_id", "user_id"])
+              .join(factors.select(F.col("user_id").alias("solved_id"), "features"), "solved_id").join(known, "app_id"))
+    error = product - F.col("rating")
+    return scored.groupBy("update_id").agg(F.sqrt(F.avg(error * error)).alias("rmse"))

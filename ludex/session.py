@@ -101,6 +101,15 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    return [status.getPath().getName() for status in found]
+
+
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete ``path`` through Hadoop's FileSystem."""
     jvm = spark.sparkContext._jvm
@@ -124,4 +133,4 @@ def is_local_uri(path: str) -> bool:
 
 
 __all__ = ["get_session", "checkpoint_root", "new_work_dir", "store_once", "path_exists",
-           "folder_bytes", "delete_path", "make_dirs", "local_path", "is_local_uri"]
+           "folder_bytes", "folder_names", "delete_path", "make_dirs", "local_path", "is_local_uri"]

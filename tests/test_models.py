@@ -61,3 +61,22 @@ def test_chosen_users_get_the_lists_of_all_users(spark, small_dir):
         found = {(r.user_id, r.rank): r.score for r in found.collect()}
         assert found.keys() == {(r.user_id, r.rank) for r in every} and len(found) > 100
         assert max(abs(found[r.user_id, r.rank] - r.score) for r in every) < 1e-5
+
+
+def test_no_refresh_sees_later_ratings(spark, small_dir):
+    """Each refresh equals one computed alone on the ratings up to it."""
+    rated = load_rated(spark, small_dir).select("user_id", "app_id", "rating")
+    items = cf.fit_als(rated, MODEL_PARAMS).itemFactors
+    labelled = rated.withColumn("update_id", F.pmod(F.xxhash64("user_id", "app_id"), F.lit(9))).cache()  # 0 to 3: from before
+    history = labelled.withColumn("update_id", F.greatest(F.lit(0), F.col("update_id") - 3))
+    new = history.filter("update_id > 0")
+    found = {r.update_id: r.rmse for r in cf.refresh_errors(new, history, items, MODEL_PARAMS).collect()}
+    gram = cf.gram_matrix(items, MODEL_PARAMS.rank)
+    known = {r.id: np.array(r.features) for r in items.collect()}
+    assert found.keys() == {1, 2, 3, 4, 5}
+    for update in found:
+        rows = new.filter(F.col("update_id") == update).collect()
+        factors = cf.fold_in(history.filter(F.col("update_id") <= update), items, gram, MODEL_PARAMS.reg, MODEL_PARAMS.alpha)
+        users = {r.user_id: np.array(r.features) for r in factors.collect()}
+        errors = [users[r.user_id] @ known[r.app_id] - r.rating for r in rows]
+        assert abs(found[update] - np.sqrt(np.mean(np.square(errors)))) < 1e-5
