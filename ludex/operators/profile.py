@@ -2,18 +2,25 @@
 column profiles.
 
 Exact quantiles never gather a whole group into one task: values are first
-compressed to (group, value, count) by a hash aggregate with map-side
-combine, then order statistics are read off cumulative counts over the
-distinct values only.
+compressed to (group, value, count) by a hash aggregate with map-side combine
+and counted by range; only the few ranges that hold a wanted position are then
+put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludex.session import store_once
+
+#: Ranges into which the distinct values of a group are cut.
+RANGES = 256
+
 
 def value_range(df: DataFrame, col: str) -> tuple[float | None, float | None]:
     """(min, max) of a column, fetched as two numbers."""
@@ -56,10 +63,18 @@ def exact_quartiles(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation at p*(n-1)),
     iqr, Tukey whiskers (1.5 iqr) and the number of outliers."""
     data = df.select(group, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    freq = data.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = freq.withColumn("cum", F.sum("c").over(w)).withColumn(
-        "n", F.sum("c").over(Window.partitionBy(group)))
+    freq = store_once(data.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c")))
+    # a sketch of the distinct values cuts them into ranges of similar size
+    cuts = freq.groupBy(group).agg(F.percentile_approx("v", [i / RANGES for i in range(1, RANGES)], 4 * RANGES).alias("cuts"))
+    ranged = freq.join(F.broadcast(cuts), group).withColumn("range", F.size(F.filter("cuts", lambda cut: cut < F.col("v")))).drop("cuts")
+    own = Window.partitionBy(group)
+    before = F.sum("k").over(own.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("k")
+    ranges = ranged.groupBy(group, "range").agg(F.sum("c").alias("k")).select(
+        group, "range", "k", before.alias("before"), F.sum("k").over(own).alias("n"))
+    places = [side(F.lit(p) * (F.col("n") - 1)) for p in (0.25, 0.5, 0.75) for side in (F.floor, F.ceil)]
+    wanted = ranges.filter(reduce(or_, [(F.col("before") <= at) & (at < F.col("before") + F.col("k")) for at in places]))
+    order = Window.partitionBy(group, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = ranged.join(F.broadcast(wanted), [group, "range"]).withColumn("cum", F.col("before") + F.sum("c").over(order))
     exprs = [F.first("n").alias("n")]
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = F.lit(p) * (F.col("n") - 1)

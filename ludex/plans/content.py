@@ -254,12 +254,21 @@ def similar_items_lsh(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def tag_jaccard_minhash(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Pairs of tagged games whose tag sets have Jaccard index >= threshold,
-    found through MinHash banding (exact index on the returned pairs)."""
+    found through MinHash banding (exact index on the returned pairs).
+
+    Equal tag sets are compared with others once, however many games have
+    them; the games are put in afterwards."""
     from ludex.operators.approximate import minhash_pairs
-    enriched = enriched_catalogue(spark, data_dir)
-    tagged = (enriched.select("app_id", tag_set("tags").alias("tags"))
-              .filter(F.size("tags") > 0))
-    return minhash_pairs(tagged, threshold)
+    tagged = enriched_catalogue(spark, data_dir).select("app_id", F.array_sort(tag_set("tags")).alias("tags")).filter(F.size("tags") > 0)
+    tagged = tagged.transform(store_once)
+    sets = tagged.groupBy("tags").agg(F.min("app_id").alias("set_id"))
+    members = tagged.join(sets, "tags").select("app_id", "set_id").transform(store_once)
+    others = members.select(F.col("app_id").alias("other_id"), F.col("set_id").alias("other_set"))
+    pairs = minhash_pairs(sets, threshold, id_col="set_id").select("set_id", F.col("other_id").alias("other_set"), "similarity")
+    near = members.join(pairs, "set_id").join(others, "other_set")
+    equal = members.join(others, F.col("set_id") == F.col("other_set")).filter("app_id < other_id").withColumn("similarity", F.lit(1.0))
+    return near.select(F.least("app_id", "other_id").alias("app_id"), F.greatest("app_id", "other_id").alias("other_id"),
+                       "similarity").unionByName(equal.select("app_id", "other_id", "similarity"))
 
 
 def incremental_update(spark: SparkSession, model: dict[str, DataFrame], changed_docs: DataFrame,

@@ -1,5 +1,6 @@
 """Approximate queries within their stated error, against exact answers."""
 
+import os
 import itertools
 import math
 
@@ -74,3 +75,15 @@ def test_minhash_pairs(spark, mid_dir):
     got = {(r["app_id"], r["other_id"]) for r in pairs}
     assert all(r["app_id"] < r["other_id"] and r["similarity"] >= 0.5 for r in pairs)
     assert len(target & got) >= 0.9 * len(target)
+
+
+def test_equal_tag_sets_are_expanded_to_their_games(spark, data_root):
+    """Every pair is named once, with its exact index."""
+    data_dir = os.path.join(data_root, "odd")
+    tags = {r.app_id: set(r.tags) for r in enriched_catalogue(spark, data_dir).collect() if r.tags}
+    exact = {(a, b): len(tags[a] & tags[b]) / len(tags[a] | tags[b]) for a in tags for b in tags if a < b}
+    rows = content.tag_jaccard_minhash(spark, data_dir).collect()
+    found = {(r.app_id, r.other_id): r.similarity for r in rows}
+    assert len(rows) == len(found) and all(abs(exact[pair] - s) < 1e-12 for pair, s in found.items())
+    wanted = {pair for pair, s in exact.items() if s >= 0.6}
+    assert len(wanted & found.keys()) >= 0.9 * len(wanted) and {p for p, s in exact.items() if s == 1} <= found.keys()
