@@ -63,6 +63,23 @@ def test_chosen_users_get_the_lists_of_all_users(spark, small_dir):
         assert max(abs(found[r.user_id, r.rank] - r.score) for r in every) < 1e-5
 
 
+def test_seen_games_are_left_out(spark, small_dir):
+    rated = load_rated(spark, small_dir)
+    model, seen = cf.fit_als(rated, MODEL_PARAMS), rated.select("user_id", "app_id").distinct()
+    pairs = {tuple(r) for r in seen.collect()}
+    expected = {}
+    for r in cf.recommend_all(model, 10_000).orderBy("user_id", "rank").collect():
+        if (r.user_id, r.app_id) not in pairs:
+            expected.setdefault(r.user_id, []).append(r.score)
+    for block in (4096, 30):
+        found = {}
+        for r in cf.best_items(model.userFactors, model.itemFactors, 5, block, seen).orderBy("user_id", "rank").collect():
+            assert (r.user_id, r.app_id) not in pairs
+            found.setdefault(r.user_id, []).append(r.score)
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[u], expected[u][:5], atol=1e-5) for u in found)
+
+
 def test_no_refresh_sees_later_ratings(spark, small_dir):
     """Each refresh equals one computed alone on the ratings up to it."""
     rated = load_rated(spark, small_dir).select("user_id", "app_id", "rating")
