@@ -104,7 +104,8 @@ def validate_reviews(recs: DataFrame) -> DataFrame:
     derived = F.when(flag_present & hours.isNotNull(), implicit_rating(hours, flag_true))
     rating = F.coalesce(number_field(rec, "rating"), derived, F.lit(5.0))
     ts_text = F.try_variant_get(rec, "$.timestamp", "string")
-    event_time = F.try_to_timestamp(ts_text)
+    # times come without a zone and mean UTC, whatever the session's zone is
+    event_time = F.coalesce(F.try_to_timestamp(F.concat(ts_text, F.lit("Z"))), F.try_to_timestamp(ts_text))
     reason = (F.when(~is_obj, F.lit("not an object"))
               .when(uid.isNull(), F.lit("invalid user_id"))
               .when(aid.isNull(), F.lit("invalid app_id")))
