@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.session import new_work_dir
+from ludex.session import new_work_dir, store_once
 from ludex.sources.sinks import write_parquet
 
 #: Slices of a leaf's seeded order; only the slice at the cut is ranked.
@@ -70,7 +70,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: DataFrame |
             own = weights.groupBy("path").agg(F.max("weight").cast("double").alias("weight"))
             nodes = nodes.join(own, "path", "left").fillna(1.0, ["weight"]).filter("weight > 0")
         shared = share_budget(nodes, parents, F.col("_above")).select(*path, "share")
-        plan = plan.drop("share").join(shared, path)
+        # each level reads the one above twice, so it is stored rather than planned again
+        plan = store_once(plan.drop("share").join(shared, path))
     return plan.drop("capacity")
 
 
@@ -101,7 +102,7 @@ def mix_to_weights(docs: DataFrame, levels: Sequence[str] = ("domain", "lang", "
         new_work_dir(docs.sparkSession, "mix"))
     sizes = counted.drop("doc")
     # Token sums by slice tell who fits, and in which slice a leaf is cut.
-    slices = sizes.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("_sum"))
+    slices = store_once(sizes.groupBy(*keys, "_slice").agg(F.sum("n_tokens").alias("_sum")))
     leaves = slices.groupBy(*keys).agg(F.sum("_sum").alias("tokens"))
     plan = (leaf_budgets(leaves, keys, weights, budget, max_epochs)
             .withColumn("_epochs", F.floor(F.col("share") / F.col("tokens") + F.lit(1e-9)))
