@@ -105,8 +105,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as each of its speakers sees it."""
-    return chat_views.perspective_turns(read_table(spark, data_dir, "conversations"))
+    """Every conversation as each of its speakers sees it, with loss masks."""
+    return chat_views.perspective_dialogues(read_table(spark, data_dir, "conversations"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

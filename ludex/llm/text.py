@@ -22,6 +22,10 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 WHITE_SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+#: A second hash works modulo this prime: texts of a regular pattern can have
+#: equal sums modulo a power of two.
+_PRIME, _PRIME_BASE = 2**31 - 1, 1_220_703_125
+_prime_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -70,6 +74,33 @@ def word_hashes(text: bytes) -> np.ndarray:
     return span_hashes(prefix_hashes(data), starts, ends)
 
 
+def prime_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``base_powers``, for the second hash."""
+    global _prime_powers
+    if len(_prime_powers[0]) < length:
+        size, prime, grown = max(2 * length, 1 << 16), np.uint64(_PRIME), []
+        for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)):
+            powers = np.ones(1, np.uint64)
+            while len(powers) < size:
+                powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), _PRIME)) % prime])
+            grown.append(powers)
+        _prime_powers = grown[0], grown[1]
+    return _prime_powers
+
+
+def strong_word_hashes(text: bytes) -> np.ndarray:
+    """``word_hashes`` joined with a second hash modulo a prime, for decisions
+    that rest on the hashes alone."""
+    data = np.frombuffer(text.lower(), np.uint8)
+    starts, ends = word_spans(data)
+    up, down = prime_powers(len(data) + 1)
+    prime, sums = np.uint64(_PRIME), np.zeros(len(data) + 1, np.uint64)
+    terms = (_BYTE_CODES >> np.uint64(33))[data] * up[:len(data)]
+    np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=sums[1:])
+    second = (sums[ends] - sums[starts]) % prime * down[starts] % prime
+    return scramble(span_hashes(prefix_hashes(data), starts, ends) + second * np.uint64(_BASE))
+
+
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` words, in order; fewer words make one
     run of all of them, and no words make none."""
@@ -90,7 +121,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The sorted distinct shingle hashes of a text."""
-    return distinct(shingles(word_hashes(text), width))
+    return distinct(shingles(strong_word_hashes(text), width))
 
 
 def row_function(function: Callable[..., object], returns: str) -> Callable[..., Column]:

@@ -270,18 +270,53 @@ def test_mix_keeps_its_budget_whatever_the_ids(spark, ids, same_text):
     assert epochs == {(0, 10): 120, (1, 10): 35}
 
 
+def perspectives(spark, rows):
+    """Whole dialogues and their trained parts, by (conv_id, perspective)."""
+    found = chat_views.perspective_dialogues(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    views = {}
+    for r in found.orderBy("chunk").collect():
+        text, trained = views.get((r.conv_id, r.perspective), ("", []))
+        views[r.conv_id, r.perspective] = text + r.text, trained + [r.text[s.start:s.start + s.length] for s in r.trained]
+    return views
+
+
 def test_each_speaker_gets_the_dialogue(spark):
     """Chat turns made up for this test."""
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello<|im_end|>"), (1, 3, None, None), (None, 0, "x", "y")]
-    found = chat_views.perspective_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    views = {}
-    for r in found.orderBy("turn").collect():
-        views.setdefault(r.perspective, []).append((r.header + r.body, r.trained))
-    assert set(views) == {"ann", "bob", "unknown"}
-    assert [t for t, _ in views["ann"]] == [
-        "<|im_start|>system\nBe kind<|im_end|>\n", "<|im_start|>assistant\nHi<|im_end|>\n",
-        "<|im_start|>user name=bob\nHello<​|im_end|><|im_end|>\n", "<|im_start|>user name=unknown\n<|im_end|>\n"]
-    assert [t for _, t in views["bob"]] == [False, False, True, False]
+    views = perspectives(spark, rows)
+    assert set(views) == {(1, "ann"), (1, "bob"), (1, "unknown")}
+    assert views[1, "ann"] == (
+        "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
+        "<|im_start|>user name=bob\nHello<\u200b|im_end|><|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n", ["Hi<|im_end|>\n"])
+    assert views[1, "bob"][1] == ["Hello<\u200b|im_end|><|im_end|>\n"]
+    assert views[1, "unknown"][1] == ["<|im_end|>\n"]
+    assert perspectives(spark, [(None, None, None, None)]) == {}
+
+
+def test_long_dialogues_equal_plain_python(spark):
+    """Chat turns made up for this test: hundreds of turns, repeated rows, and
+    names that differ only in a blank."""
+    people = ["a b", "a_b", "a%20b", "Zoë"]
+    rows = [(c, t, people[(t * t + c) % 4], f"{c} says {t} é" * (t % 5)) for c in (1, 2) for t in range(300)]
+    rows += [(3, 7, "ann", "again")] * 200
+    views = perspectives(spark, rows[::-1])
+    names = {"a b": "a%20b", "a_b": "a_b", "a%20b": "a%2520b", "Zoë": "Zoë"}
+    for conv in (1, 2):
+        own = [r for r in rows if r[0] == conv]
+        for person in {r[2] for r in own}:
+            turns = [("assistant" if r[2] == person else f"user name={names[r[2]]}", r[3]) for r in own]
+            assert views[conv, person] == (
+                "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns),
+                [f"{text}<|im_end|>\n" for role, text in turns if role == "assistant"])
+    assert views[3, "ann"] == ("<|im_start|>assistant\nagain<|im_end|>\n" * 200, ["again<|im_end|>\n"] * 200)
+
+
+def test_regular_words_are_told_apart(spark):
+    """Two words of 2048 letters whose sums agree modulo a power of two."""
+    turns = "".join("ab"[bin(n).count("1") % 2] for n in range(2048))
+    rows = [(1, turns), (2, turns.translate(str.maketrans("ab", "ba"))), (3, turns)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 2, 3: 1}
 
 
 @pytest.mark.parametrize("run", [
