@@ -27,13 +27,21 @@ def trim_blanks(c) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
+def number_texts(array: Column) -> Column:
+    """A flat JSON array with its numbers as strings, so that they keep their
+    spelling (1e5, 1.50). Arrays that hold others or objects stay as they are."""
+    token = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+    outside = F.regexp_replace(array, r'"(?:[^"\\]|\\.)*+"', "")
+    return F.when(outside.rlike(r"^\[[^\[{]*$"), F.regexp_replace(array, token, '$1"$2"')).otherwise(array)
+
+
 def normalize_tags(raw="tags") -> Column:
     raw = _col(raw)
     text = trim_blanks(raw)
     parsed = whole_json(text)
     kind = F.schema_of_variant(parsed)
     empty = F.array().cast("array<string>")
-    as_array = F.from_json(text, "array<string>")
+    as_array = F.from_json(number_texts(text), "array<string>")
     as_array = F.transform(as_array, lambda e: F.coalesce(e, F.lit("null")))
     return (F.when(raw.isNull(), empty)
             .when(text == "", empty)

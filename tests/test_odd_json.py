@@ -30,3 +30,11 @@ def test_review_times_are_utc_in_any_session(spark):
         assert rows.select(F.unix_seconds("event_time")).first()[0] == 1790856000
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_among_tags_keep_their_spelling(spark):
+    cases = {'[1e5, 1.50, -0.0, "x 2, 3"]': ["1e5", "1.50", "-0.0", "x 2, 3"], '["a\\"1", 7,null,true]': ['a"1', "7", "null", "true"],
+             '[ 12345678901234567890.10 ]': ["12345678901234567890.10"], "[]": [], '["[1]", 2.0]': ["[1]", "2.0"],
+             "[1.5x]": ["[1.5x]"], '["' + "long tag 1 " * 3000 + '", 1e2]': ["long tag 1 " * 3000, "1e2"]}
+    found = spark.createDataFrame([(c,) for c in cases], "tags string").select("tags", normalize_tags("tags").alias("list"))
+    assert {r.tags: r.list for r in found.collect()} == cases
