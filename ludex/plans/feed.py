@@ -4,7 +4,7 @@ games, pending records, the refresh schedule and its metrics rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.tags import normalize_tags
@@ -19,12 +19,13 @@ from ludex.sources import sinks, tables
 PENDING_CUTOFF = "2026-12-01 00:00:00"
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.feed_posts(spark, data_dir, ["received_at", "body"])
+def posts(spark: SparkSession, data_dir: str, chosen: Column | None = None) -> DataFrame:
+    return tables.feed_posts(spark, data_dir, ["received_at", "body"], chosen)
 
 
-def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.records(posts(spark, data_dir))
+def feed_records(spark: SparkSession, data_dir: str, chosen: Column | None = None) -> DataFrame:
+    """The records of all posts, or of those that meet the condition ``chosen``."""
+    return fd.records(posts(spark, data_dir, chosen))
 
 
 def stream_ingest_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +127,7 @@ def utc_instant(text: str):
 
 
 def pending_records(spark: SparkSession, data_dir: str, cutoff: str = PENDING_CUTOFF) -> DataFrame:
-    recs = feed_records(spark, data_dir)
-    return recs.filter(F.col("received_at") >= utc_instant(cutoff))
+    return feed_records(spark, data_dir, F.col("received_at") >= utc_instant(cutoff))
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +156,11 @@ def update_status(spark: SparkSession, data_dir: str) -> DataFrame:
     # two numbers reach the driver: the last refresh (epoch micros) and the count
     last = runs.agg(F.max(F.unix_micros("created_at")).alias("last_us"),
                     F.count(F.lit(1)).alias("update_count")).first()
-    recs = feed_records(spark, data_dir)
-    last_ts = F.lit(None).cast("timestamp")
+    last_ts, later = F.lit(None).cast("timestamp"), None
     if last["last_us"] is not None:
         last_ts = F.timestamp_micros(F.lit(int(last["last_us"])))
-        recs = recs.filter(F.col("received_at") > last_ts)
-    counts = kind_counts(recs)
+        later = F.col("received_at") > last_ts
+    counts = kind_counts(feed_records(spark, data_dir, later))
     return counts.select(
         F.lit(True).alias("enabled"),
         *[F.col(k).alias(f"pending_{k}") for k in ("recommendations", "users", "games", "metadata")],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ludex.schemas import SOURCE_KEYS
 
@@ -28,12 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
-def _one_per_key(spark, data_dir, name, columns):
+def _one_per_key(spark, data_dir, name, columns, chosen=None):
     key = SOURCE_KEYS[name]
     cols = None
     if columns is not None:
         cols = [key] + [c for c in columns if c != key]
-    return read_table(spark, data_dir, name, cols).dropDuplicates([key])
+    rows = read_table(spark, data_dir, name, cols)
+    return (rows if chosen is None else rows.filter(chosen)).dropDuplicates([key])
 
 
 def reviews(spark: SparkSession, data_dir: str,
@@ -61,9 +62,12 @@ def game_metadata(spark: SparkSession, data_dir: str,
 
 
 def feed_posts(spark: SparkSession, data_dir: str,
-               columns: Iterable[str] | None = None) -> DataFrame:
-    """Ingest posts, one row per post_id (posts stored twice counted once)."""
-    return _one_per_key(spark, data_dir, "feed_posts", columns)
+               columns: Iterable[str] | None = None, chosen: Column | None = None) -> DataFrame:
+    """Ingest posts, one row per post_id (posts stored twice counted once).
+
+    ``chosen`` is a condition on the posts. Copies are identical, so it is
+    applied before they are removed, and Parquet skips what it rules out."""
+    return _one_per_key(spark, data_dir, "feed_posts", columns, chosen)
 
 
 def update_runs(spark: SparkSession, data_dir: str,
