@@ -2,8 +2,10 @@
 several blocks, duplicate vectors, empty vectors and ties."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ludex.operators import similarity
 from ludex.operators.similarity import blocked_topk
 
 
@@ -72,3 +74,45 @@ def test_dense_vectors_grouped_by_length(spark, tmp_path):
             np.linalg.norm(vecs[i]) * np.linalg.norm(vecs[j]))), 9), j))[:3]
         assert [r["other_id"] for r in sorted((r for r in got if r["vec_id"] == i),
                                               key=lambda r: r["rank"])] == exp
+
+
+@pytest.mark.parametrize("measure", ["dot", "cosine", "jaccard"])
+def test_many_tiles_keep_the_best(measure):
+    """More items than one tile holds, with common and rare features, copies and ties."""
+    rng = np.random.default_rng(3)
+    n, k = 2 * similarity.OFFERED_TILE + 500, 6
+    matrix = np.zeros((n, 80))
+    for row in matrix:
+        picked = np.unique((80 * rng.random(6) ** 3).astype(int))
+        row[picked] = 1.0 if measure == "jaccard" else rng.integers(1, 4, len(picked))
+    matrix[n - 40:] = matrix[:40]
+    matrix[7] = 0.0
+    ids = rng.permutation(n) + 10
+    rows = pa.table({"id": ids, "features": pa.array([np.flatnonzero(row) for row in matrix], pa.list_(pa.int64())),
+                     "values": pa.array([row[row != 0] for row in matrix], pa.list_(pa.float64()))})
+    asked, offered = similarity.Side(rows.slice(0, 300)), similarity.Side(rows)
+    itself = np.arange(len(asked.ids)), np.searchsorted(offered.ids, asked.ids)
+    found = similarity.best_of_group(asked, offered, k, measure, itself).to_pandas()
+
+    scores = matrix[:300] @ matrix.T
+    if measure == "cosine":
+        norm = np.maximum(np.linalg.norm(matrix, axis=1), 1e-30)
+        scores = scores / norm[:300, None] / norm
+    if measure == "jaccard":
+        union = matrix[:300].sum(axis=1)[:, None] + matrix.sum(axis=1) - scores
+        scores = scores / np.maximum(union, 1)
+    scores[np.arange(300), np.arange(300)] = -1
+    lists = {item: list(zip(part["other_id"], part["similarity"])) for item, part in found.groupby("id")}
+    for i in range(300):
+        best = np.lexsort((ids, -np.round(scores[i], 9)))[:k]
+        assert [other for other, _ in lists[ids[i]]] == ids[best].tolist()
+        assert np.allclose([score for _, score in lists[ids[i]]], scores[i][best])
+
+
+def test_rows_are_sent_a_bounded_number_of_times():
+    """Ten times the items are not sent ten times as often."""
+    for rows in (30_000, 300_000, 900_000):
+        asks, offers = similarity.blocks_of((rows, 140 * rows), (rows, 140 * rows), 10, None)
+        assert asks + offers <= 24
+    asks, offers = similarity.blocks_of((1_700_000, 34_000_000), (300_000, 6_000_000), 20, None)
+    assert offers <= 2 and asks <= 64
