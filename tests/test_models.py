@@ -97,3 +97,35 @@ def test_no_refresh_sees_later_ratings(spark, small_dir):
         users = {r.user_id: np.array(r.features) for r in factors.collect()}
         errors = [users[r.user_id] @ known[r.app_id] - r.rating for r in rows]
         assert abs(found[update] - np.sqrt(np.mean(np.square(errors)))) < 1e-5
+
+
+def test_fold_in_joins_a_players_batches(spark):
+    """A player's ratings may arrive in several batches; factors and ratings are made up for the test."""
+    rng = np.random.default_rng(4)
+    y = rng.normal(size=(40, 3)).astype(np.float32)
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(y)], "id int, features array<float>")
+    rated = [(user, int(item), float(rng.integers(1, 5))) for user, n in ((1, 30), (2, 3), (3, 25)) for item in rng.permutation(40)[:n]] + [(4, 1, 0.0)]
+    ratings, gram = spark.createDataFrame(rated, "user_id long, app_id long, rating double"), y.astype(float).T @ y
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        solved = cf.fold_in(ratings, items, gram, 0.1, 1.0)
+        assert "a#" not in solved._jdf.queryExecution().optimizedPlan().toString()  # no matrix of a player is shuffled
+        found = {r.user_id: r.features for r in solved.collect()}
+    finally:
+        spark.conf.set(size, before)
+    for user in (1, 2, 3):
+        mine = [(y[i].astype(float), r) for u, i, r in rated if u == user]
+        left = gram + sum(r * np.outer(v, v) for v, r in mine) + 0.1 * len(mine) * np.eye(3)
+        assert np.allclose(found[user], np.linalg.solve(left, sum((1 + r) * v for v, r in mine)), atol=1e-5)
+    assert found[4] == [0.0] * 3 and len(found) == 4
+
+
+def test_content_candidates_stay_with_their_player(spark):
+    from ludex.operators import hybrid as hy
+    history = spark.range(50).selectExpr("id % 5 as user_id", "id as app_id", "1.0D as rating")
+    neighbours = spark.range(50).selectExpr("id as app_id", "1 as rank", "(id + 1) % 50 as other_id", "0.5D as similarity")
+    scores = hy.content_scores(history, neighbours, 10)
+    assert scores._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert scores.count() == 50
