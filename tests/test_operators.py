@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import profile
+from ludex.operators.hybrid import blend_candidates
 from ludex.operators.ranking import global_rank
 from ludex.operators.splits import holdout_latest, smallest_by_hash
 from ludex.operators.refresh import refresh_schedule
@@ -100,3 +101,15 @@ def test_refresh_schedule_across_segments(spark):
     assert got == sorted(exp)
     got_owner = {r["post_id"]: r["fire_post"] for r in assignment.collect() if r["fire_post"] is not None}
     assert got_owner == owner
+
+
+def test_blend_keeps_candidates_with_their_player(spark):
+    cf = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (1, 12, 1.0), (2, 10, -1.0)], "user_id long, app_id long, cf double")
+    content = spark.createDataFrame([(1, 11, 3.0), (1, 13, 6.0), (3, 10, 5.0)], "user_id long, app_id long, score double")
+    history = spark.createDataFrame([(1, 10), (3, 99)], "user_id long, app_id long")
+    blended = blend_candidates(cf.repartition("user_id"), content.repartition("user_id"), history)
+    plan = blended._jdf.queryExecution().executedPlan().toString()
+    # the two sources and the rated games are dealt by player, and nothing after them
+    assert plan.count("Exchange hashpartitioning(user_id") == plan.count("Exchange") == 3
+    assert sorted(tuple(r) for r in blended.collect()) == [
+        (1, 11, 0.5, 0.5), (1, 12, 0.25, 0.0), (1, 13, 0.0, 1.0), (2, 10, 0.0, 0.0), (3, 10, 0.0, 1.0)]
