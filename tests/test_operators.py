@@ -14,6 +14,7 @@ from ludex.operators.hybrid import blend_candidates
 from ludex.operators.ranking import global_rank
 from ludex.operators.splits import holdout_latest, smallest_by_hash
 from ludex.operators.refresh import refresh_schedule
+from ludex.plans.hybrid import dominant_tags
 
 
 def _md5(i):
@@ -113,3 +114,11 @@ def test_blend_keeps_candidates_with_their_player(spark):
     assert plan.count("Exchange hashpartitioning(user_id") == plan.count("Exchange") == 3
     assert sorted(tuple(r) for r in blended.collect()) == [
         (1, 11, 0.5, 0.5), (1, 12, 0.25, 0.0), (1, 13, 0.0, 1.0), (2, 10, 0.0, 0.0), (3, 10, 0.0, 1.0)]
+
+
+def test_tag_lists_move_to_their_player_before_they_are_counted(spark):
+    rows = [(1, ["b", "a"]), (1, ["b", "a", "c"]), (2, ["z", "y", "z"]), (3, ["Ä", "a"]), *((u, ["hit", "hit", "b"]) for u in range(10, 300))]
+    top = dominant_tags(spark.createDataFrame(rows, "user_id long, tags array<string>"))
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+    assert dict(top.collect()) == {1: "a", 2: "z", 3: "a"} | {u: "hit" for u in range(10, 300)}
