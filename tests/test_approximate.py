@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ludex.operators import approximate
 from ludex.plans import content, explore, splits
 from ludex.plans.catalog import enriched_catalogue
 from ludex.sources import tables
@@ -87,3 +88,15 @@ def test_equal_tag_sets_are_expanded_to_their_games(spark, data_root):
     assert len(rows) == len(found) and all(abs(exact[pair] - s) < 1e-12 for pair, s in found.items())
     wanted = {pair for pair, s in exact.items() if s >= 0.6}
     assert len(wanted & found.keys()) >= 0.9 * len(wanted) and {p for p, s in exact.items() if s == 1} <= found.keys()
+
+
+def test_items_of_a_common_tag_meet_in_blocks(spark, monkeypatch):
+    """Under a key that many items have, each pair is found once, whatever the blocks."""
+    monkeypatch.setattr(approximate, "PART", 8)
+    monkeypatch.setattr(approximate, "WORDS", 100)
+    tags = {n: {"common", f"a{n % 3}", f"b{n % 5}", f"c{n}"} - ({f"c{n}"} if n % 2 else set()) for n in range(60)}
+    items = spark.createDataFrame([(n, sorted(own)) for n, own in tags.items()], "app_id long, tags array<string>")
+    rows = approximate.minhash_pairs(items, 0.5, rows=1, bands=30).collect()
+    exact = {(a, b): len(tags[a] & tags[b]) / len(tags[a] | tags[b]) for a, b in itertools.combinations(tags, 2)}
+    assert {(r.app_id, r.other_id): r.similarity for r in rows} == {pair: s for pair, s in exact.items() if s >= 0.5}
+    assert len(rows) == len({(r.app_id, r.other_id) for r in rows})
