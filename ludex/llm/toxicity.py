@@ -173,8 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, least
     model.output[-1] += np.log(toxic / (every - toxic)) - np.log(truth.sum() / (len(truth) - truth.sum()))
     if thresholds:
         others = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
-        set_thresholds(model, docs.select("doc_id", "text", "lang").join(others, "doc_id"), np.array([len(truth) - truth.sum(), truth.sum()]),
-                       least_per_language)
+        set_thresholds(model, score_counts(model, docs, others), np.array([len(truth) - truth.sum(), truth.sum()]), least_per_language)
     return model
 
 
@@ -183,16 +182,26 @@ def language() -> Column:
     return F.coalesce(F.col("lang"), F.lit(""))
 
 
-def set_thresholds(model: ToxicityModel, labelled: DataFrame, fitted: np.ndarray, least_per_language: int) -> None:
-    """Set the thresholds from the scores of all ``labelled`` documents (text,
-    lang, toxic), counted by language, label and score.
+def score_counts(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(lang, bin, clean, toxic): how many of the documents with ``labels``
+    (doc_id, toxic) have a score in each bin.
+
+    Texts are scored where they lie and only their scores meet the labels, as
+    a join would otherwise send whole texts through a shuffle.
+    """
+    place = F.floor(text_function(model.log_odds, "double")("text") * BINS)
+    scored = docs.select("doc_id", language().alias("lang"), place.alias("bin"))
+    return scored.join(labels, "doc_id").groupBy("lang", "bin").agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+
+
+def set_thresholds(model: ToxicityModel, scores: DataFrame, fitted: np.ndarray, least_per_language: int) -> None:
+    """Set the thresholds from the ``score_counts`` of all labelled documents.
 
     ``fitted`` is how many clean and toxic documents were taken for training;
     the others of their kind stand for them, so the shares are those of all.
     """
-    place = F.floor(text_function(model.log_odds, "double")("text") * BINS)
-    counts = labelled.select(language().alias("lang"), "toxic", place.alias("bin")).groupBy("lang", "bin").agg(
-        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).collect()
+    counts = scores.collect()
     if not sum(r.toxic for r in counts):
         return
     bins, numbers = np.array([r.bin for r in counts]), np.array([(r.clean, r.toxic) for r in counts], float)

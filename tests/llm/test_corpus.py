@@ -215,6 +215,22 @@ def test_documents_without_language_have_a_threshold_of_their_own(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in range(900) if i % 4}
 
 
+def test_toxicity_thresholds_shuffle_no_texts(spark, capsys):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang"))
+    docs, labels = docs.localCheckpoint(), docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels.limit(0))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = toxicity.score_counts(model, docs, labels)
+        counts.explain("formatted")
+        assert [(r.lang, r.clean, r.toxic) for r in counts.collect()] == [("en", 30, 10)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"\) Exchange\nInput[^\n]*", capsys.readouterr().out)
+    assert exchanges and not any("text#" in line for line in exchanges)
+
+
 def test_toxicity_fits_the_share_of_all_labels(spark):
     """A small training sample holds more toxic texts than the corpus does."""
     rows = [(i, "oak pine elm", "fr" if i % 3 else "en") for i in range(3000)]
