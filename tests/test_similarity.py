@@ -4,6 +4,7 @@ several blocks, duplicate vectors, empty vectors and ties."""
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.operators import similarity
 from ludex.operators.similarity import blocked_topk
@@ -116,3 +117,17 @@ def test_rows_are_sent_a_bounded_number_of_times():
         assert asks + offers <= 24
     asks, offers = similarity.blocks_of((1_700_000, 34_000_000), (300_000, 6_000_000), 20, None)
     assert offers <= 2 and asks <= 64
+
+
+def test_items_compared_with_each_other_are_sent_once_a_block(spark):
+    """A block answers another where both lie, so that no row is sent for either direction."""
+    for rows in (3_000, 30_000, 300_000):
+        asks, offers = similarity.blocks_of((rows, 140 * rows), (rows, 140 * rows), 10, None)
+        assert similarity.mutual_blocks(rows, 140 * rows, None) <= max(asks, offers)
+    items = spark.range(60).select("id", F.array(F.lit(1), F.col("id") % 7 + 2).alias("features"),
+                                   F.array(F.lit(1.0), F.col("id") % 5 + 1.0).alias("values"))
+    copy = items.select("*")
+    together = similarity.best_matches(items, items, 4, "cosine", block_size=9).collect()
+    apart = similarity.best_matches(items, copy, 4, "cosine", block_size=9).collect()
+    places = lambda found: sorted((r.id, r.rank, r.other_id, round(r.similarity, 9)) for r in found)
+    assert len(together) == 240 and places(together) == places(apart)
