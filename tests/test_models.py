@@ -129,3 +129,16 @@ def test_content_candidates_stay_with_their_player(spark):
     scores = hy.content_scores(history, neighbours, 10)
     assert scores._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert scores.count() == 50
+
+
+def test_few_item_blocks_change_no_factors(spark, small_dir):
+    from pyspark.ml.recommendation import ALS
+    rated, p = load_rated(spark, small_dir).cache(), MODEL_PARAMS
+    usual = ALS(rank=p.rank, regParam=p.reg, alpha=p.alpha, maxIter=p.max_iter, seed=p.seed, implicitPrefs=True,
+                userCol="user", itemCol="item", ratingCol="rating").fit(cf.als_input(rated))
+    model = cf.fit_als(rated, p)
+    assert model.itemFactors.rdd.getNumPartitions() < usual.itemFactors.rdd.getNumPartitions()
+    for side in ("userFactors", "itemFactors"):
+        found, expected = ({r.id: r.features for r in getattr(m, side).collect()} for m in (model, usual))
+        assert found.keys() == expected.keys()
+        assert max(np.abs(np.subtract(found[i], expected[i])).max() for i in found) < 1e-4
