@@ -1,6 +1,8 @@
 """Laws of the rating model: stored models predict identically and folding
 a training user's own ratings back in reproduces the user's factors."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -142,3 +144,18 @@ def test_few_item_blocks_change_no_factors(spark, small_dir):
         found, expected = ({r.id: r.features for r in getattr(m, side).collect()} for m in (model, usual))
         assert found.keys() == expected.keys()
         assert max(np.abs(np.subtract(found[i], expected[i])).max() for i in found) < 1e-4
+
+
+def test_a_fit_leaves_few_shuffle_files(spark, small_dir):
+    def files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    rated = load_rated(spark, small_dir).select("user_id", "app_id", "rating").checkpoint()
+    before = files()
+    model = cf.fit_als(rated, MODEL_PARAMS)
+    for _ in range(60):  # they are deleted in the background
+        if len(left := files() - before) < 120:
+            break
+        time.sleep(0.5)
+    assert len(left) < 120 and model.rank == MODEL_PARAMS.rank
